@@ -133,13 +133,20 @@ def _scaler_stats(train: DataFrame, features: list[str]) -> DataFrame:
 
 
 def apply_scaler(df: DataFrame, scaler: DataFrame, features: list[str]) -> DataFrame:
-    """Z-scores ``features`` with stored per-series statistics (0 where a series was constant)."""
+    """Z-scores ``features`` with stored per-series statistics (0 where a series was constant).
+
+    A series without stored statistics uses the mean of the stored series'
+    statistics (one small aggregate row, read once).
+    """
+    stat_cols = [f"{p}_{c}" for c in features for p in ("mu", "sd")]
+    pooled = scaler.agg(*[F.avg(c).alias(c) for c in stat_cols]).first()
     out = df.join(scaler, KEYS, "left")
     cols = {}
     for c in features:
-        mu, sd = F.col(f"mu_{c}"), F.col(f"sd_{c}")
+        mu = F.coalesce(F.col(f"mu_{c}"), F.lit(pooled[f"mu_{c}"]))
+        sd = F.coalesce(F.col(f"sd_{c}"), F.lit(pooled[f"sd_{c}"]))
         cols[c] = F.when(sd == 0, F.lit(0.0)).otherwise(F.try_divide(F.col(c) - mu, sd))
-    return out.withColumns(cols).drop(*[f"mu_{c}" for c in features], *[f"sd_{c}" for c in features])
+    return out.withColumns(cols).drop(*stat_cols)
 
 
 def train_bundle(spark: SparkSession, data: DataFrame, root: str, features: list[str] | None = None) -> str:
