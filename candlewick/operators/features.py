@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from candlewick import SERIES_KEYS
 from candlewick.functions import finite_or_null
 from candlewick.operators import indicators as ind
-from candlewick.operators.bars import TIMEFRAME_SECONDS, floor_time
 from candlewick.operators.recursive import recursive_indicators
 
 # Feature names in their canonical order.
@@ -58,55 +57,30 @@ def native_features(df: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFra
     return df
 
 
-def bar_features(df: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """The 89 bar features (no multi-timeframe columns, nothing dropped)."""
+PER_SERIES_GROUPS = ["rsi", "ema", "macd", "ppo", "tsi", "trix", "adx", "atr", "psar", "force_index"]
+
+
+def bar_features(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, higher_timeframes: bool = False) -> DataFrame:
+    """The 89 bar features (plus the 6 multi-timeframe ones when asked); nothing dropped.
+
+    Plan: one exchange by series, the window features on the sorted rows, then
+    one pandas pass per series for the recursive indicators, the higher
+    timeframes and the regimes; the interactions are plain projections.
+    """
     df = native_features(df, keys)
-    df = recursive_indicators(df, ["rsi", "ema", "macd", "ppo", "tsi", "trix", "adx", "atr", "psar", "force_index"],
-                              keys)
-    df = ind.market_regimes(df, keys=keys)
+    groups = PER_SERIES_GROUPS + (["mtf"] if higher_timeframes else []) + ["regimes"]
+    df = recursive_indicators(df, groups, keys)
     return ind.indicator_interactions(df).drop(ind.RN)
 
 
-def higher_timeframe_indicators(bars: DataFrame, timeframes: Sequence[str] = MTF_TIMEFRAMES) -> DataFrame:
-    """RSI-14, MACD and ADX on each series rolled up to ``timeframes``.
+def attach_higher_timeframes(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Adds ``{rsi_14,macd,adx}_{4h,1d}`` from each bar's enclosing higher-timeframe bar.
 
-    Keyed by (symbol, timeframe = base timeframe, htf, ts = bucket start).
-    """
-    exploded = bars.withColumn("htf", F.explode(F.array(*[F.lit(t) for t in timeframes])))
-    secs = F.element_at(F.create_map(*[x for t in timeframes for x in (F.lit(t), F.lit(TIMEFRAME_SECONDS[t]))]),
-                        F.col("htf"))
-    rolled = (
-        exploded.withColumn("bucket", floor_time(F.col("ts"), secs))
-        .groupBy("symbol", "timeframe", "htf", "bucket")
-        .agg(
-            F.max("high").alias("high"),
-            F.min("low").alias("low"),
-            F.max_by("close", "ts").alias("close"),
-        )
-        .withColumnRenamed("bucket", "ts")
-    )
-    out = recursive_indicators(rolled, ["rsi", "macd", "adx"], keys=("symbol", "timeframe", "htf"))
-    return out.select("symbol", "timeframe", "htf", "ts", *MTF_INDICATORS)
-
-
-def attach_higher_timeframes(bars: DataFrame, timeframes: Sequence[str] = MTF_TIMEFRAMES) -> DataFrame:
-    """Adds ``{indicator}_{tf}`` columns from each bar's enclosing higher-timeframe bar.
-
-    The higher bars are roll-ups of the same bars, so the latest higher bar
-    opened at or before a bar is exactly the bucket containing it: a backward
-    as-of match on open time becomes an equi-join on the bucket start. As in
-    open-time alignment, a bar can see the close of its still-forming bucket.
+    The higher bars are roll-ups of the series' own bars, so they are built
+    inside the same per-series pass: the latest higher bar opened at or before
+    a bar is exactly the bucket that contains it.
     """
-    higher = higher_timeframe_indicators(bars, timeframes)
-    out = bars
-    for tf in timeframes:
-        side = higher.filter(F.col("htf") == tf).select(
-            "symbol", "timeframe", F.col("ts").alias(f"_b_{tf}"),
-            *[F.col(c).alias(f"{c}_{tf}") for c in MTF_INDICATORS],
-        )
-        out = out.withColumn(f"_b_{tf}", floor_time(F.col("ts"), TIMEFRAME_SECONDS[tf]))
-        out = out.join(side, ["symbol", "timeframe", f"_b_{tf}"], "left").drop(f"_b_{tf}")
-    return out
+    return recursive_indicators(bars, ["mtf"], keys)
 
 
 def null_non_finite(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -118,8 +92,7 @@ def null_non_finite(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def feature_table(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS, drop_incomplete: bool = True) -> DataFrame:
     """Bars with all 95 features; rows with any missing feature are dropped
     (warm-up rows, flat bars, zero-volume bars and the bar after one)."""
-    df = attach_higher_timeframes(bars)
-    df = bar_features(df, keys)
+    df = bar_features(bars, keys, higher_timeframes=True)
     df = null_non_finite(df, ALL_FEATURES)
     if drop_incomplete:
         df = df.dropna(how="any", subset=ALL_FEATURES)

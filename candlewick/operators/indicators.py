@@ -346,17 +346,6 @@ def candle_patterns(df: DataFrame, doji_ratio: float = 0.1, keys=SERIES_KEYS) ->
     })
 
 
-def market_regimes(df: DataFrame, n: int = 30, adx_level: float = 25.0, keys=SERIES_KEYS) -> DataFrame:
-    """Volatile, trending and ranging flags; needs ``atr_pct``, ``adx`` and ``bb_width``."""
-    df = with_row_number(df, keys)
-    w = trailing(keys, n)
-    return df.withColumns({
-        "volatility_regime": flag((F.col(RN) >= n - 1) & (F.col("atr_pct") > F.avg("atr_pct").over(w))),
-        "trend_regime": flag(F.col("adx") > adx_level),
-        "range_regime": flag((F.count("bb_width").over(w) == n) & (F.col("bb_width") < F.avg("bb_width").over(w))),
-    })
-
-
 def indicator_interactions(df: DataFrame) -> DataFrame:
     """rsi_sma_cross (+1/-1), macd*rsi_14 and adx*rsi_14; needs rsi_14, sma_20, macd, adx."""
     rsi = F.col("rsi_14")

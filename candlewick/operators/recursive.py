@@ -205,7 +205,7 @@ def _ratio_change(x: Sequence[float]) -> list[float]:
     return [NAN] + [100.0 * (_div(b, a) - 1.0) for a, b in zip(x[:-1], x[1:])]
 
 
-# Output columns each recursive indicator produces.
+# Output columns each per-series group produces.
 GROUPS: dict[str, tuple[str, ...]] = {
     "rsi": ("rsi_14", "rsi_7", "rsi_21"),
     "ema": ("ema_10", "ema_20", "ema_50"),
@@ -217,7 +217,14 @@ GROUPS: dict[str, tuple[str, ...]] = {
     "atr": ("atr", "atr_pct"),
     "psar": ("psar",),
     "force_index": ("fi",),
+    "mtf": ("rsi_14_4h", "macd_4h", "adx_4h", "rsi_14_1d", "macd_1d", "adx_1d"),
+    "regimes": ("volatility_regime", "trend_regime", "range_regime"),
 }
+INT_COLUMNS = {"volatility_regime", "trend_regime", "range_regime"}
+# Higher timeframes of the multi-timeframe group, in seconds.
+MTF_SECONDS = {"4h": 14_400, "1d": 86_400}
+REGIME_WINDOW = 30
+TREND_LEVEL = 25.0
 
 
 def _compute(group: str, h, l, c, v) -> dict[str, list[float]]:
@@ -255,36 +262,93 @@ def _compute(group: str, h, l, c, v) -> dict[str, list[float]]:
     raise ValueError(f"unknown recursive indicator {group!r}")
 
 
+def higher_timeframe_columns(ts_us: np.ndarray, h, l, c) -> dict[str, np.ndarray]:
+    """RSI-14, MACD and ADX on the series rolled up to 4h and 1d, aligned to each bar.
+
+    ``ts_us`` is sorted. A bar takes the values of the higher bar holding it,
+    which is the latest higher bar opened at or before it (open-time
+    alignment, so a bar can see the close of its still-forming bucket).
+    """
+    out = {}
+    high, low, close = (np.asarray(x, dtype="float64") for x in (h, l, c))
+    for tf, secs in MTF_SECONDS.items():
+        bucket = ts_us - np.mod(ts_us, secs * 1_000_000)
+        starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
+        ends = np.r_[starts[1:], len(bucket)] - 1
+        which = np.cumsum(np.r_[True, bucket[1:] != bucket[:-1]]) - 1
+        rh = np.maximum.reduceat(high, starts).tolist()
+        rl = np.minimum.reduceat(low, starts).tolist()
+        rc = close[ends].tolist()
+        rsi14 = np.asarray(rsi(rc, 14))
+        line = np.asarray(ema_n(rc, 12)) - np.asarray(ema_n(rc, 26))
+        a = np.asarray(adx(rh, rl, rc)[0])
+        out[f"rsi_14_{tf}"], out[f"macd_{tf}"], out[f"adx_{tf}"] = rsi14[which], line[which], a[which]
+    return out
+
+
+def _trailing_mean(x: np.ndarray, n: int) -> np.ndarray:
+    """Mean of the last ``n`` values, summed in row order; NaN until n values or if any is NaN."""
+    out = np.full(len(x), np.nan)
+    if len(x) >= n:
+        windows = np.lib.stride_tricks.sliding_window_view(x, n)
+        out[n - 1:] = np.cumsum(windows, axis=1)[:, -1] / n
+    return out
+
+
+def regime_columns(atr_pct: np.ndarray, adx_v: np.ndarray, bb_width: np.ndarray,
+                   n: int = REGIME_WINDOW, level: float = TREND_LEVEL) -> dict[str, np.ndarray]:
+    """Volatile, trending and ranging flags (0/1; a comparison with a missing value is 0)."""
+    with np.errstate(invalid="ignore"):
+        vol = atr_pct > _trailing_mean(atr_pct, n)
+        trend = adx_v > level
+        rng = bb_width < _trailing_mean(bb_width, n)
+    return {"volatility_regime": vol.astype("int32"), "trend_regime": trend.astype("int32"),
+            "range_regime": rng.astype("int32")}
+
+
 def compute_series(pdf: pd.DataFrame, groups: Iterable[str]) -> pd.DataFrame:
-    """Adds the recursive columns of ``groups`` to one series (any row order)."""
+    """Adds the columns of ``groups`` to one series (any row order)."""
     pdf = pdf.sort_values("ts", kind="stable").reset_index(drop=True)
     h = pdf["high"].astype("float64").tolist()
     l = pdf["low"].astype("float64").tolist()
     c = pdf["close"].astype("float64").tolist()
     v = pdf["volume"].astype("float64").tolist() if "volume" in pdf else [NAN] * len(c)
     for g in groups:
-        for name, values in _compute(g, h, l, c, v).items():
-            arr = np.asarray(values, dtype="float64")
+        if g == "regimes":
+            values = regime_columns(pdf["atr_pct"].to_numpy("float64"), pdf["adx"].to_numpy("float64"),
+                                    pdf["bb_width"].astype("float64").to_numpy())
+            for name, arr in values.items():
+                pdf[name] = arr
+            continue
+        if g == "mtf":
+            ts_us = pdf["ts"].astype("datetime64[us]").astype("int64").to_numpy()
+            values = higher_timeframe_columns(ts_us, h, l, c)
+        else:
+            values = _compute(g, h, l, c, v)
+        for name, vals in values.items():
+            arr = np.asarray(vals, dtype="float64")
             arr[~np.isfinite(arr)] = np.nan
             pdf[name] = arr
     return pdf
 
 
 def recursive_indicators(df: DataFrame, groups: Sequence[str], keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """Adds the columns of the recursive indicator ``groups`` to a bar table.
+    """Adds the columns of the per-series ``groups`` to a bar table.
 
     Runs one pandas pass per series (Arrow-batched). A series must fit in one
     task's memory: bars are bounded by the time span over the bar interval.
+    "regimes" needs ``bb_width`` on the input and the "atr" and "adx" groups
+    before it.
     """
     groups = list(dict.fromkeys(groups))
     new_cols = [name for g in groups for name in GROUPS[g]]
     fields = [f for f in df.schema.fields if f.name not in new_cols]
-    schema = T.StructType(fields + [T.StructField(n, T.DoubleType()) for n in new_cols])
+    schema = T.StructType(fields + [
+        T.StructField(n, T.IntegerType() if n in INT_COLUMNS else T.DoubleType()) for n in new_cols
+    ])
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         out = compute_series(pdf.drop(columns=[c for c in new_cols if c in pdf.columns]), groups)
         return out[[f.name for f in schema.fields]]
 
     return df.groupBy(*keys).applyInPandas(run, schema=schema)
-
-

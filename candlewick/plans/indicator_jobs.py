@@ -186,8 +186,8 @@ def candle_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volatile, trending and ranging flags."""
     bars = ind.bollinger(load_ohlcv(spark, data_dir))
-    bars = recursive_indicators(bars, ["atr", "adx"])
-    return ind.market_regimes(bars).select(*KEY_COLS, "volatility_regime", "trend_regime", "range_regime")
+    bars = recursive_indicators(bars, ["atr", "adx", "regimes"])
+    return bars.select(*KEY_COLS, "volatility_regime", "trend_regime", "range_regime")
 
 
 def indicator_interactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,9 +140,7 @@ def pnl_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _regimes(bars: DataFrame) -> DataFrame:
-    df = ind.bollinger(bars)
-    df = recursive_indicators(df, ["atr", "adx"])
-    return ind.market_regimes(df)
+    return recursive_indicators(ind.bollinger(bars), ["atr", "adx", "regimes"])
 
 
 def regime_trade_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,9 +170,7 @@ def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_screener(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest bar of every series with RSI, %B, ADX, regimes and the latest ensemble signal."""
     bars = load_ohlcv(spark, data_dir)
-    df = ind.bollinger(bars)
-    df = recursive_indicators(df, ["rsi", "atr", "adx"])
-    df = ind.market_regimes(df)
+    df = recursive_indicators(ind.bollinger(bars), ["rsi", "atr", "adx", "regimes"])
     latest = df.groupBy(*KEYS).agg(F.max_by(F.struct(
         "ts", "close", "rsi_14", "bb_pct", "adx", "volatility_regime", "trend_regime", "range_regime"
     ), "ts").alias("b")).select(*KEYS, "b.*")
