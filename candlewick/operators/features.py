@@ -47,14 +47,18 @@ NON_FEATURES = {"open", "high", "low", "close", "volume", "target", "pct_change"
                 "strategy", "pred_proba"}
 
 
+NATIVE_STAGES = (
+    ind.stochastic_stages, ind.williams_r_stages, ind.rate_of_change_stages, ind.ultimate_oscillator_stages,
+    ind.awesome_oscillator_stages, ind.sma_stages, ind.ichimoku_stages, ind.kst_stages, ind.dpo_stages,
+    ind.vortex_stages, ind.bollinger_stages, ind.keltner_stages, ind.donchian_stages, ind.obv_stages,
+    ind.mfi_stages, ind.acc_dist_stages, ind.cmf_stages, ind.ease_of_movement_stages, ind.vpt_stages,
+    ind.nvi_stages, ind.price_changes_stages, ind.lag_features_stages, ind.candle_patterns_stages,
+)
+
+
 def native_features(df: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """All bar features that are plain window functions."""
-    for fn in (ind.stochastic, ind.williams_r, ind.rate_of_change, ind.ultimate_oscillator, ind.awesome_oscillator,
-               ind.sma, ind.ichimoku, ind.kst, ind.dpo, ind.vortex, ind.bollinger, ind.keltner, ind.donchian,
-               ind.obv, ind.mfi, ind.acc_dist, ind.cmf, ind.ease_of_movement, ind.vpt, ind.nvi, ind.price_changes,
-               ind.lag_features, ind.candle_patterns):
-        df = fn(df, keys=keys)
-    return df
+    """All bar features that are plain window functions, in three projections."""
+    return ind.apply_stages(df, ind.merge_stages(*[fn(keys=keys) for fn in NATIVE_STAGES]))
 
 
 PER_SERIES_GROUPS = ["rsi", "ema", "macd", "ppo", "tsi", "trix", "adx", "atr", "psar", "force_index"]
@@ -70,7 +74,7 @@ def bar_features(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, higher_timefr
     df = native_features(df, keys)
     groups = PER_SERIES_GROUPS + (["mtf"] if higher_timeframes else []) + ["regimes"]
     df = recursive_indicators(df, groups, keys)
-    return ind.indicator_interactions(df).drop(ind.RN)
+    return ind.indicator_interactions(df)
 
 
 def attach_higher_timeframes(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
