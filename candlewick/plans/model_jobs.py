@@ -25,7 +25,7 @@ KEYS = list(SERIES_KEYS)
 # Blend weights of the classical members, with and without the kernel member.
 BLEND = {"rf": 0.4, "gb": 0.3, "xgb": 0.3}
 BLEND_WITH_SVM = {"rf": 0.3, "gb": 0.3, "xgb": 0.3, "svm": 0.1}
-FIT_PARALLELISM = 8
+FIT_PARALLELISM = 16
 
 
 def _dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,15 +93,21 @@ def _fit_all(jobs: list[tuple[str, str, DataFrame]], features: list[str]) -> dic
 
 
 def cross_validate(data: DataFrame, members=M.CLASSICAL_MEMBERS, k: int = 5,
-                   features: list[str] = M.DIRECTION_FEATURES) -> DataFrame:
+                   features: list[str] = M.DIRECTION_FEATURES, extra_jobs=(), fitted: dict | None = None) -> DataFrame:
     """Fits every member on each walk-forward fold's training rows (pooled over series)
-    and reports per-fold metrics of each member and of their blend on the test rows."""
+    and reports per-fold metrics of each member and of their blend on the test rows.
+
+    All fits are submitted together (``extra_jobs`` may add more, whose models
+    are put into ``fitted``), so Spark runs them side by side.
+    """
     folds = walk_forward_folds(data.drop("split"), k).persist()
-    jobs = []
+    jobs = list(extra_jobs)
     for f in range(k):
         train = folds.filter((F.col("fold") == f) & (F.col("role") == "train"))
         jobs += [((f, m), m, train) for m in members]
     models = _fit_all(jobs, features)
+    if fitted is not None:
+        fitted.update({key: models[key] for key, _, _ in extra_jobs})
     results = []
     for f in range(k):
         test = folds.filter((F.col("fold") == f) & (F.col("role") == "test"))
@@ -149,11 +155,15 @@ def apply_scaler(df: DataFrame, scaler: DataFrame, features: list[str]) -> DataF
     return out.withColumns(cols).drop(*stat_cols)
 
 
+def _bundle_inputs(data: DataFrame, features: list[str]) -> tuple[DataFrame, DataFrame]:
+    scaler = _scaler_stats(data, features).persist()
+    return scaler, apply_scaler(data, scaler, features).persist()
+
+
 def train_bundle(spark: SparkSession, data: DataFrame, root: str, features: list[str] | None = None) -> str:
     """Scales per series, fits the classical members on all rows and stores them as a bundle."""
     features = list(features or M.DIRECTION_FEATURES)
-    scaler = _scaler_stats(data, features).persist()
-    scaled = apply_scaler(data, scaler, features).persist()
+    scaler, scaled = _bundle_inputs(data, features)
     models = _fit_all([(m, m, scaled) for m in M.CLASSICAL_MEMBERS], features)
     imp = [v for _, v in M.importances(models["rf"], features)]
     return save_bundle(spark, root, models, features, imp, scaler)
@@ -163,10 +173,15 @@ def model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels bars, scales, cross-validates and fits the ensemble, then stores models,
     scaler, feature order and importances. Returns the walk-forward fold metrics."""
     data = _dataset(spark, data_dir)
-    metrics = cross_validate(data).persist()
+    features = list(M.DIRECTION_FEATURES)
+    scaler, scaled = _bundle_inputs(data, features)
+    final: dict = {}
+    metrics = cross_validate(data, extra_jobs=[(("final", m), m, scaled) for m in M.CLASSICAL_MEMBERS],
+                             fitted=final).persist()
     metrics.count()
-    root = os.path.join(run_dir(spark, "models"), "bundles")
-    train_bundle(spark, data, root)
+    models = {m: final[("final", m)] for m in M.CLASSICAL_MEMBERS}
+    imp = [v for _, v in M.importances(models["rf"], features)]
+    save_bundle(spark, os.path.join(run_dir(spark, "models"), "bundles"), models, features, imp, scaler)
     return metrics
 
 
