@@ -67,7 +67,8 @@ def direction_dataset(bars: DataFrame, threshold: float = 0.001, test_fraction:
 def member_estimator(name: str, seed: int = 42):
     """The classifier of an ensemble member (features in ``features``, label in ``label``)."""
     if name == "rf":
-        return RandomForestClassifier(numTrees=100, featureSubsetStrategy="0.7", maxDepth=10, seed=seed)
+        return RandomForestClassifier(numTrees=100, featureSubsetStrategy="0.7", maxDepth=10, seed=seed,
+                                      maxMemoryInMB=1024, cacheNodeIds=True)
     if name == "gb":
         return GBTClassifier(maxIter=100, stepSize=0.1, maxDepth=5, seed=seed)
     if name == "xgb":

@@ -58,24 +58,26 @@ def kept_prints(ticks: DataFrame) -> DataFrame:
     )
 
 
-def prints_with_bar(prints: DataFrame, bars: DataFrame) -> DataFrame:
+def prints_with_bar(prints: DataFrame, bars: DataFrame, raw_ticks: DataFrame | None = None) -> DataFrame:
     """Attaches to each print the latest bar of its symbol opened at or before it.
 
     Adds ``bar_ts`` and ``bar_close`` (NULL before the symbol's first bar).
     Rather than a window over all prints of a symbol (one hot symbol would
     land in one task), every bar is expanded into the bar-interval buckets it
-    covers until the next bar (or until the symbol's last print), and prints
-    join it on (symbol, bucket). Gaps are rare, so the expansion is small.
+    covers until the next bar (the last bar until the symbol's last print), and
+    prints join it on (symbol, bucket). Gaps are rare, so the expansion is
+    small. The last print time is a plain maximum, so it is taken from
+    ``raw_ticks`` (partial aggregation, no de-duplication) when given.
     """
-    step = bars.select("symbol", timeframe_seconds(F.col("timeframe")).alias("_step")).distinct()
-    last_print = prints.groupBy("symbol").agg(F.max("ts").alias("_last_print"))
+    last_print = (raw_ticks if raw_ticks is not None else prints).groupBy("symbol").agg(
+        F.max("ts").alias("_last_print"))
     w = Window.partitionBy("symbol").orderBy("ts")
     cover = (
-        bars.select("symbol", "timeframe", "ts", "close")
-        .withColumn("_step", timeframe_seconds(F.col("timeframe")))
+        bars.select("symbol", "ts", "close", timeframe_seconds(F.col("timeframe")).alias("_step"))
         .withColumn("_next", F.lead("ts").over(w))
         .join(last_print, "symbol", "left")
     )
+    step = cover.select("symbol", "_step").distinct()
     step_us = F.col("_step").cast("long") * F.lit(1_000_000)
     upto = F.coalesce(
         F.timestamp_micros(F.unix_micros("_next") - step_us),

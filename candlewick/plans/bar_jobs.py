@@ -130,9 +130,10 @@ def tick_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_bar_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kept trade print with the latest clean bar of its symbol opened at or before it."""
-    prints = tick_ops.kept_prints(read_table(spark, data_dir, "ticks"))
+    ticks = read_table(spark, data_dir, "ticks")
+    prints = tick_ops.kept_prints(ticks)
     bars = load_clean_bars(spark, data_dir)
-    out = tick_ops.prints_with_bar(prints, bars)
+    out = tick_ops.prints_with_bar(prints, bars, raw_ticks=ticks)
     return out.select("venue_id", "trade_id", "symbol", "ts", "price", "bar_ts", "bar_close",
                       (safe_div(F.col("price"), F.col("bar_close")) - 1).alias("premium"))
 

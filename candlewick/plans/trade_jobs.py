@@ -117,10 +117,13 @@ def _summary(frame: DataFrame, bars: DataFrame, positions: DataFrame) -> DataFra
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One run-history record per series; appended to a run history table."""
-    frame = _frame(spark, data_dir)
-    summary = _summary(frame, load_ohlcv(spark, data_dir), tr.trade_positions(frame))
+    frame = _frame(spark, data_dir).persist()
+    positions = tr.trade_positions(frame).persist()
+    summary = _summary(frame, load_ohlcv(spark, data_dir), positions)
     path = os.path.join(run_dir(spark, "run_history"), "runs")
     summary.write.mode("append").parquet(path)
+    positions.unpersist()
+    frame.unpersist()
     return spark.read.parquet(path)
 
 
