@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick import SERIES_KEYS
@@ -59,29 +59,32 @@ def ensemble_vote(scores: DataFrame, weights: Mapping[str, float] = BATCH_WEIGHT
     over members present in the series), where coverage is the share of the
     series' bars a member scores. The denominator is a per-series constant, so
     probabilities can exceed 1 on bars every member scores.
+
+    Plan: the scores are hash-partitioned by series once; the latest-score
+    aggregate, the per-series statistics (window functions over the series)
+    and the per-bar sums all reuse that partitioning, so the table is shuffled
+    a single time. A series holds its scoring period's bars times members.
     """
-    cur = current_scores(scores)
-    bars = cur.select(*keys, "bar_time").distinct()
-    n_bars = bars.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n_bars"))
-    scored = cur.filter(F.col("proba").isNotNull())
-    members = scored.groupBy(*keys, "model").agg(F.count(F.lit(1)).alias("_n_scored"))
-    flags = members.groupBy(*keys).agg(
-        F.max(F.col("model") == "svm").alias("_has_svm"),
-        F.max(F.col("model") == SEQUENCE_MEMBER).alias("_has_lstm"),
-    )
-    members = (
-        members.join(flags, list(keys)).join(n_bars, list(keys))
-        .withColumn("_w", _weight_expr(F.col("model"), F.col("_has_svm"), F.col("_has_lstm"), weights))
-    )
-    den = members.groupBy(*keys).agg(F.sum(F.col("_w") * F.col("_n_scored") / F.col("_n_bars")).alias("_den"))
-    num = (
-        scored.join(members.select(*keys, "model", "_w"), [*keys, "model"])
-        .groupBy(*keys, "bar_time").agg(F.sum(F.col("_w") * F.col("proba")).alias("_num"))
-    )
-    out = (
-        bars.join(num, [*keys, "bar_time"], "left").join(den, list(keys), "left")
-        .withColumn("pred_proba", F.coalesce(safe_div(F.col("_num"), F.col("_den")), F.lit(0.0)))
+    series = Window.partitionBy(*keys)
+    member = Window.partitionBy(*keys, "model")
+    cur = current_scores(scores.repartition(*keys))
+    scored = F.col("proba").isNotNull()
+    df = cur.withColumns({
+        "_n_bars": F.max(F.dense_rank().over(Window.partitionBy(*keys).orderBy("bar_time"))).over(series),
+        "_n_scored": F.count("proba").over(member),
+        "_first_of_member": F.row_number().over(member.orderBy("bar_time")) == 1,
+        "_has_svm": F.max(scored & (F.col("model") == "svm")).over(series),
+        "_has_lstm": F.max(scored & (F.col("model") == SEQUENCE_MEMBER)).over(series),
+    })
+    df = df.withColumn("_w", _weight_expr(F.col("model"), F.col("_has_svm"), F.col("_has_lstm"), weights))
+    term = F.when(F.col("_first_of_member") & (F.col("_n_scored") > 0),
+                  F.col("_w") * F.col("_n_scored") / F.col("_n_bars")).otherwise(F.lit(0.0))
+    df = df.withColumn("_den", F.sum(term).over(series))
+    out = df.groupBy(*keys, "bar_time").agg(
+        F.sum(F.when(scored, F.col("_w") * F.col("proba"))).alias("_num"),
+        F.first("_den").alias("_den"),
     )
+    out = out.withColumn("pred_proba", F.coalesce(safe_div(F.col("_num"), F.col("_den")), F.lit(0.0)))
     return out.withColumns(signal_columns(F.col("pred_proba"), cutoff)).select(
         *keys, "bar_time", "pred_proba", "pred", "signal"
     )
