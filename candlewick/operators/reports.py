@@ -160,25 +160,25 @@ def pnl_histogram(positions: DataFrame, bins: int = 10, keys: Sequence[str] = SE
 
 
 def pnl_density(positions: DataFrame, points: int = 200, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """Gaussian kernel density of ``pnl_pct`` on an even grid, Scott-style bandwidth s*n^(-1/5).
+    """Gaussian kernel density of ``pnl_pct`` on an even grid, bandwidth s*n^(-1/5).
 
-    Each series' grid (``points`` rows) is joined with its positions and the
-    kernel sum is a grouped aggregate, so the work is points x positions per
-    series spread over tasks by series.
+    Each position adds its kernel to the ``points`` grid values of its series
+    where it sits; the sums are partial aggregates by (series, point) before
+    the shuffle, so positions of one busy series are spread over many tasks and
+    only ``points`` rows per series and task are shuffled.
     """
     st = positions.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.stddev_samp("pnl_pct").alias("_s"),
         F.min("pnl_pct").alias("_lo"), F.max("pnl_pct").alias("_hi"),
     ).filter((F.col("_n") >= 2) & (F.col("_s") > 0))
     st = st.withColumn("_h", F.col("_s") * F.pow(F.col("_n"), -0.2))
-    grid = st.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))).withColumn(
-        "x",
-        (F.col("_lo") - 3 * F.col("_h"))
-        + F.col("point") * ((F.col("_hi") + 3 * F.col("_h")) - (F.col("_lo") - 3 * F.col("_h"))) / (points - 1),
-    )
+    start, stop = F.col("_lo") - 3 * F.col("_h"), F.col("_hi") + 3 * F.col("_h")
+    x = start + F.col("point") * (stop - start) / (points - 1)
     kernel = F.exp(-F.pow(F.col("x") - F.col("pnl_pct"), 2) / (2 * F.pow(F.col("_h"), 2)))
     return (
-        grid.join(positions.select(*keys, "pnl_pct"), list(keys))
+        positions.select(*keys, "pnl_pct").join(st, list(keys))
+        .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+        .withColumn("x", x)
         .groupBy(*keys, "point", "x", "_n", "_h")
         .agg(F.sum(kernel).alias("_k"))
         .select(*keys, F.col("point").cast("int"), "x",
