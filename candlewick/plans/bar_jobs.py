@@ -21,14 +21,16 @@ from candlewick.sources.tables import read_table
 
 
 def bars_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publishes the valid final klines as a versioned bars table; bad bars go to quarantine.
+    """Upserts the valid final klines into a bars table partitioned by timeframe and day;
+    bad bars go to quarantine.
 
     Writes under a fresh folder of the session's checkpoint directory and
     returns the published table.
     """
     out = run_dir(spark, "bars_ingest")
     klines = read_table(spark, data_dir, "klines")
-    return ingest_bars(spark, klines, os.path.join(out, "bars"), os.path.join(out, "quarantine")).select(*BAR_COLUMNS)
+    return ingest_bars(spark, klines, os.path.join(out, "bars"), os.path.join(out, "quarantine"),
+                       os.path.join(out, "staging")).select(*BAR_COLUMNS)
 
 
 def tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,12 @@
 A fetched kline may be stored several times (retried fetches), may have earlier
 snapshots taken while the bar was still forming, and may carry broken prices.
 ``final_snapshots`` keeps the latest snapshot of every bar, ``clean_bars``
-validates it and ``ingest_bars`` publishes the result as a versioned bars table
+validates it and ``ingest_bars`` upserts the result into a partitioned bars table
 with a quarantine table beside it.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,47 +72,42 @@ def quarantined_bars(klines: DataFrame) -> DataFrame:
     )
 
 
-def _latest_version(spark: SparkSession, table_path: str) -> str | None:
-    """Name of the current version, read from the one-row marker table."""
-    try:
-        rows = spark.read.text(os.path.join(table_path, "_current")).take(1)
-    except Exception:  # no marker yet: the table was never published
-        return None
-    return os.path.join(table_path, rows[0].value.strip()) if rows else None
-
-
 def read_bars_table(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The current version of a published bars table, or None if there is none yet."""
-    version = _latest_version(spark, table_path)
-    if version is None:
+    """The published bars table, or None if there is none yet."""
+    try:
+        return spark.read.parquet(table_path)
+    except Exception:  # nothing published at this path yet
         return None
-    return spark.read.parquet(version)
 
 
-def ingest_bars(spark: SparkSession, klines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """Merge the valid final bars of ``klines`` into the bars table at ``table_path``.
+def ingest_bars(spark: SparkSession, klines: DataFrame, table_path: str, quarantine_path: str,
+                staging_path: str) -> DataFrame:
+    """Upserts the valid final bars of ``klines`` into the bars table at ``table_path``.
 
-    The table is versioned: each run writes a complete new version (partitioned
-    by timeframe) and only then points the ``_current`` marker at it, so readers never see a
-    half-written table and a re-run over the same input yields the same bars.
-    For each bar the latest valid snapshot among the stored and the new rows
-    wins. Invalid final snapshots are appended to ``quarantine_path``.
+    The table is partitioned by timeframe and UTC day. Only the partitions the
+    new klines touch are read (the semi-join against the touched days lets
+    Spark prune the rest), merged, staged under ``staging_path`` and written
+    back with a dynamic partition overwrite, so a run costs the size of its
+    input's days, not of the table. For each bar the latest valid snapshot
+    among the stored and the new rows wins, and re-running over the same input
+    leaves the table unchanged. Invalid final snapshots are appended to
+    ``quarantine_path``.
     """
     quarantined_bars(klines).write.mode("append").parquet(quarantine_path)
-    fresh = clean_bars(klines, keep_fetched_at=True)
+    fresh = clean_bars(klines, keep_fetched_at=True).withColumn("bar_date", F.to_date("ts"))
     current = read_bars_table(spark, table_path)
+    merged = fresh
     if current is not None:
-        fresh = fresh.unionByName(current.select(*fresh.columns))
+        touched = fresh.select("timeframe", "bar_date").distinct()
+        stored = current.join(touched, ["timeframe", "bar_date"], "left_semi")
+        merged = fresh.unionByName(stored.select(*fresh.columns))
     key = ("symbol", "timeframe", "ts")
-    value = F.struct(*[F.col(c) for c in fresh.columns if c not in key])
-    merged = (
-        fresh.groupBy(*key)
-        .agg(F.max_by(value, F.col("fetched_at")).alias("b"))
-        .select(*key, "b.*")
-    )
-    version = f"v-{uuid.uuid4().hex}"
-    merged.repartition("timeframe", "symbol").write.partitionBy("timeframe").parquet(os.path.join(table_path, version))
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
-        os.path.join(table_path, "_current")
+    value = F.struct(*[F.col(c) for c in merged.columns if c not in key])
+    merged = merged.groupBy(*key).agg(F.max_by(value, F.col("fetched_at")).alias("b")).select(*key, "b.*")
+    merged.write.partitionBy("timeframe", "bar_date").parquet(staging_path)
+    (
+        spark.read.parquet(staging_path)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("timeframe", "bar_date").parquet(table_path)
     )
-    return read_bars_table(spark, table_path).select(*BAR_COLUMNS)
+    return spark.read.parquet(table_path).select(*BAR_COLUMNS)

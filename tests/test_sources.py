@@ -29,14 +29,17 @@ def test_ingest_keeps_latest_valid_snapshot_and_reruns_cleanly(spark, tmp_path):
         ("K/USD", "1h", OPEN + 7_200_000, 11.0, 11.5, 10.0, 10.5, -3.0, 1, t1),  # negative volume
     ]
     table, quarantine = str(tmp_path / "bars"), str(tmp_path / "q")
-    out = ingest_bars(spark, _klines(spark, first), table, quarantine).orderBy("ts").collect()
+    out = ingest_bars(spark, _klines(spark, first), table, quarantine, str(tmp_path / "s1")).orderBy("ts").collect()
     assert [(r.close, r.volume) for r in out] == [(11.0, 7.0), (10.5, None)]
     assert spark.read.parquet(quarantine).collect()[0].reason == "bad_price"
-    again = ingest_bars(spark, _klines(spark, first), table, quarantine).orderBy("ts").collect()
+    again = ingest_bars(spark, _klines(spark, first), table, quarantine, str(tmp_path / "s2")).orderBy("ts").collect()
     assert again == out
     later = [("K/USD", "1h", OPEN, 10.0, 12.5, 9.0, 12.0, 9.0, 1, t3)]
-    merged = ingest_bars(spark, _klines(spark, later), table, quarantine).orderBy("ts").collect()
+    merged = ingest_bars(spark, _klines(spark, later), table, quarantine, str(tmp_path / "s3")).orderBy("ts").collect()
     assert [(r.close, r.volume) for r in merged] == [(12.0, 9.0), (10.5, None)]
+    other_day = [("K/USD", "1h", OPEN + 86_400_000, 10.0, 10.0, 10.0, 10.0, 1.0, 1, t3)]
+    grown = ingest_bars(spark, _klines(spark, other_day), table, quarantine, str(tmp_path / "s4"))
+    assert grown.count() == 3
 
 
 def test_run_history_appends_once_and_reads_old_rows(spark, tmp_path):
