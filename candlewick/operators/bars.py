@@ -153,3 +153,24 @@ def time_range(bars: DataFrame, start: datetime | str, end: datetime | str | Non
     if end is not None:
         cond = cond & (F.col("ts") <= F.lit(end).cast("timestamp"))
     return bars.filter(cond)
+
+
+def bar_gaps(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Missing bar steps per series between its first and last bar.
+
+    Row-based windows span more time across a gap, so this tells where an
+    n-bar indicator covers more than n intervals. ``missing`` counts absent
+    steps, ``gaps`` the runs of them and ``longest_gap`` the longest run.
+    """
+    step_us = timeframe_seconds(F.col("timeframe")).cast("long") * F.lit(1_000_000)
+    prev = F.lag("ts").over(Window.partitionBy(*keys).orderBy("ts"))
+    missed = (F.unix_micros("ts") - F.unix_micros(prev)) / step_us - 1
+    df = bars.select(*keys, "ts").withColumn("_missed", missed.cast("long"))
+    return df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("bars"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.coalesce(F.sum("_missed"), F.lit(0)).cast("long").alias("missing"),
+        F.count_if(F.col("_missed") > 0).alias("gaps"),
+        F.coalesce(F.max("_missed"), F.lit(0)).cast("long").alias("longest_gap"),
+    )

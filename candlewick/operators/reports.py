@@ -284,3 +284,22 @@ def trade_summary_every(positions: DataFrame, every: int = 10, keys: Sequence[st
         (100.0 * F.col("wins") / F.col("exits")).alias("win_rate"),
         "total_pnl", "avg_pnl_pct", "max_pnl_pct", "min_pnl_pct",
     )
+
+
+def max_drawdown(equity: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Largest peak-to-trough fall of the equity curve per series, in percent of the peak.
+
+    The running peak is a window maximum; the deepest point is picked with a
+    partial aggregate, so each series costs one sort and no collection.
+    """
+    peak = F.max("equity").over(running(keys, order="date"))
+    dd = equity.withColumn("_peak", peak).withColumn("_dd", (F.col("equity") / F.col("_peak") - 1) * 100)
+    worst = F.min_by(F.struct("_dd", "_peak", "equity", "date"), F.struct("_dd", "date"))
+    return dd.groupBy(*keys).agg(worst.alias("w"), F.max("equity").alias("peak_equity")).select(
+        *keys,
+        F.col("peak_equity"),
+        F.col("w._peak").alias("drawdown_peak"),
+        F.col("w.equity").alias("drawdown_trough"),
+        F.col("w.date").alias("trough_date"),
+        F.col("w._dd").alias("max_drawdown_pct"),
+    )

@@ -149,3 +149,8 @@ def multi_timeframe_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 95 features per clean bar; incomplete rows dropped."""
     return feat.feature_table(load_ohlcv(spark, data_dir)).select(*KEY_COLS, *feat.ALL_FEATURES)
+
+
+def bar_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing bar steps per series (count, number of gaps, longest gap)."""
+    return bar_ops.bar_gaps(load_ohlcv(spark, data_dir))

@@ -205,3 +205,8 @@ def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     positions.unpersist()
     frame.unpersist()
     return spark.read.parquet(os.path.join(out, "run_history"))
+
+
+def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest peak-to-trough fall of each series' backtest equity, in percent."""
+    return rep.max_drawdown(tr.equity_curve(_frame(spark, data_dir)))

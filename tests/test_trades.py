@@ -145,3 +145,14 @@ def test_entry_candidates_number_buy_runs(spark):
     rows = tr.entry_candidates(frame).orderBy("signal_ts").collect()
     assert [r.buy_run for r in rows] == [1, 1, 1, 2, 3]
     assert rows[0].entry_price == 100 and math.isclose(rows[0].take_profit, 101.2)
+
+
+def test_max_drawdown_of_worked_case(spark):
+    frame = _frame(spark, {("W/USD", "1h"): WORKED})
+    eq = [r.equity for r in tr.equity_curve(frame).orderBy("date").collect()]
+    peak, worst = eq[0], 0.0
+    for e in eq:
+        peak = max(peak, e)
+        worst = min(worst, (e / peak - 1) * 100)
+    got = rep.max_drawdown(tr.equity_curve(frame)).first()
+    assert math.isclose(got.max_drawdown_pct, worst, rel_tol=1e-12) and got.peak_equity == max(eq)
