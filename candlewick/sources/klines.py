@@ -81,33 +81,38 @@ def read_bars_table(spark: SparkSession, table_path: str) -> DataFrame | None:
 
 
 def ingest_bars(spark: SparkSession, klines: DataFrame, table_path: str, quarantine_path: str,
-                staging_path: str) -> DataFrame:
+                staging_path: str, files_per_partition: int = 4) -> DataFrame:
     """Upserts the valid final bars of ``klines`` into the bars table at ``table_path``.
 
-    The table is partitioned by timeframe and UTC day. Only the partitions the
-    new klines touch are read (the semi-join against the touched days lets
-    Spark prune the rest), merged, staged under ``staging_path`` and written
-    back with a dynamic partition overwrite, so a run costs the size of its
-    input's days, not of the table. For each bar the latest valid snapshot
+    The table is partitioned by timeframe and UTC month. Only the partitions
+    the new klines touch are read (the semi-join against the touched months
+    lets Spark prune the rest), merged, staged under ``staging_path`` and
+    written back with a dynamic partition overwrite, so a run costs the size
+    of its input's months, not of the table. Rows are hashed by symbol into at
+    most ``files_per_partition`` files per partition, which keeps files large
+    and spreads a busy month over several tasks. For each bar the latest valid snapshot
     among the stored and the new rows wins, and re-running over the same input
     leaves the table unchanged. Invalid final snapshots are appended to
     ``quarantine_path``.
     """
     quarantined_bars(klines).write.mode("append").parquet(quarantine_path)
-    fresh = clean_bars(klines, keep_fetched_at=True).withColumn("bar_date", F.to_date("ts"))
+    fresh = clean_bars(klines, keep_fetched_at=True).withColumn("bar_month", F.date_format("ts", "yyyy-MM"))
     current = read_bars_table(spark, table_path)
     merged = fresh
     if current is not None:
-        touched = fresh.select("timeframe", "bar_date").distinct()
-        stored = current.join(touched, ["timeframe", "bar_date"], "left_semi")
+        touched = fresh.select("timeframe", "bar_month").distinct()
+        stored = current.withColumn("bar_month", F.col("bar_month").cast("string")).join(
+            touched, ["timeframe", "bar_month"], "left_semi")
         merged = fresh.unionByName(stored.select(*fresh.columns))
     key = ("symbol", "timeframe", "ts")
     value = F.struct(*[F.col(c) for c in merged.columns if c not in key])
     merged = merged.groupBy(*key).agg(F.max_by(value, F.col("fetched_at")).alias("b")).select(*key, "b.*")
-    merged.write.partitionBy("timeframe", "bar_date").parquet(staging_path)
+    spread = F.pmod(F.hash("symbol"), F.lit(files_per_partition))
+    merged.repartition("timeframe", "bar_month", spread).write.partitionBy("timeframe", "bar_month").parquet(
+        staging_path)
     (
         spark.read.parquet(staging_path)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("timeframe", "bar_date").parquet(table_path)
+        .partitionBy("timeframe", "bar_month").parquet(table_path)
     )
     return spark.read.parquet(table_path).select(*BAR_COLUMNS)
