@@ -11,6 +11,27 @@ ARRIVAL = ("fetched_at", "symbol", "timeframe", "open_time")
 BAR_KEY = ("symbol", "timeframe", "open_time")
 
 
+def earlier_max(batch: DataFrame, slice_seconds: int = 3600) -> DataFrame:
+    """Adds ``_run_max``: the greatest open time among rows of the same timeframe that
+    arrived before each row (NULL for the first).
+
+    A parallel prefix maximum: rows are cut into arrival-time slices of
+    ``slice_seconds``, each (timeframe, slice) takes a running maximum of its
+    own rows, and each row adds the maxima of the earlier slices of its
+    timeframe (one small row per slice). Slices follow the arrival order, so
+    no timeframe has to sit in one task.
+    """
+    width = F.lit(slice_seconds * 1_000_000)
+    sliced = batch.withColumn("_slice", F.floor(F.unix_micros("fetched_at") / width))
+    local = Window.partitionBy("timeframe", "_slice").orderBy(*ARRIVAL).rowsBetween(Window.unboundedPreceding, -1)
+    sliced = sliced.withColumn("_local_max", F.max("open_time").over(local))
+    per_slice = sliced.groupBy("timeframe", "_slice").agg(F.max("open_time").alias("_slice_max"))
+    before = Window.partitionBy("timeframe").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_slice.withColumn("_carry", F.max("_slice_max").over(before)).select("timeframe", "_slice", "_carry")
+    out = sliced.join(carry, ["timeframe", "_slice"], "left")
+    return out.withColumn("_run_max", F.greatest("_local_max", "_carry")).drop("_slice", "_local_max", "_carry")
+
+
 def dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, kept: BatchTable, state: BatchTable,
                 lateness_ms: int = 86_400_000) -> None:
     """Processes one micro-batch of klines in arrival order.
@@ -19,15 +40,14 @@ def dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, kept: Batc
     open time is more than the lateness below the greatest open time of any
     earlier arrival of the same timeframe. Earlier batches contribute through
     the stored per-timeframe maximum and the stored kept keys; within the batch
-    a running maximum over the arrival order does the same.
+    a parallel prefix maximum over the arrival order does the same.
     """
     prev = state.read(spark, before=batch_id)
     prev_max = (
         prev.groupBy("timeframe").agg(F.max("max_open_time").alias("_prev_max"))
         if prev is not None else None
     )
-    order = Window.partitionBy("timeframe").orderBy(*ARRIVAL)
-    df = batch.withColumn("_run_max", F.max("open_time").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+    df = earlier_max(batch)
     df = df.withColumn("_first", F.row_number().over(Window.partitionBy(*BAR_KEY).orderBy(*ARRIVAL)) == 1)
     if prev_max is not None:
         df = df.join(F.broadcast(prev_max), "timeframe", "left")
