@@ -77,14 +77,15 @@ def bar_features(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, higher_timefr
     return ind.indicator_interactions(df)
 
 
-def attach_higher_timeframes(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+def attach_higher_timeframes(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS, causal: bool = False) -> DataFrame:
     """Adds ``{rsi_14,macd,adx}_{4h,1d}`` from each bar's enclosing higher-timeframe bar.
 
     The higher bars are roll-ups of the series' own bars, so they are built
     inside the same per-series pass: the latest higher bar opened at or before
-    a bar is exactly the bucket that contains it.
+    a bar is exactly the bucket that contains it. ``causal=True`` aligns on
+    close time instead, so no bar sees a later close.
     """
-    return recursive_indicators(bars, ["mtf"], keys)
+    return recursive_indicators(bars, ["mtf_causal" if causal else "mtf"], keys)
 
 
 def null_non_finite(df: DataFrame, columns: Sequence[str]) -> DataFrame:

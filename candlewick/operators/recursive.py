@@ -218,11 +218,14 @@ GROUPS: dict[str, tuple[str, ...]] = {
     "psar": ("psar",),
     "force_index": ("fi",),
     "mtf": ("rsi_14_4h", "macd_4h", "adx_4h", "rsi_14_1d", "macd_1d", "adx_1d"),
+    "mtf_causal": ("rsi_14_4h", "macd_4h", "adx_4h", "rsi_14_1d", "macd_1d", "adx_1d"),
     "regimes": ("volatility_regime", "trend_regime", "range_regime"),
 }
 INT_COLUMNS = {"volatility_regime", "trend_regime", "range_regime"}
 # Higher timeframes of the multi-timeframe group, in seconds.
 MTF_SECONDS = {"4h": 14_400, "1d": 86_400}
+# Bar interval in seconds, for close-time alignment.
+BASE_SECONDS = {"1m": 60, "5m": 300, "15m": 900, "30m": 1800, "1h": 3600, "4h": 14_400, "1d": 86_400}
 REGIME_WINDOW = 30
 TREND_LEVEL = 25.0
 
@@ -262,12 +265,15 @@ def _compute(group: str, h, l, c, v) -> dict[str, list[float]]:
     raise ValueError(f"unknown recursive indicator {group!r}")
 
 
-def higher_timeframe_columns(ts_us: np.ndarray, h, l, c) -> dict[str, np.ndarray]:
+def higher_timeframe_columns(ts_us: np.ndarray, h, l, c, base_seconds: int | None = None) -> dict[str, np.ndarray]:
     """RSI-14, MACD and ADX on the series rolled up to 4h and 1d, aligned to each bar.
 
-    ``ts_us`` is sorted. A bar takes the values of the higher bar holding it,
-    which is the latest higher bar opened at or before it (open-time
-    alignment, so a bar can see the close of its still-forming bucket).
+    ``ts_us`` is sorted. By default a bar takes the values of the higher bar
+    holding it, which is the latest higher bar opened at or before it
+    (open-time alignment, so a bar can see the close of its still-forming
+    bucket). With ``base_seconds`` (the bar interval) the alignment is on
+    close time instead: a bar only sees higher bars closed by its own close,
+    which is its own bucket if the bar closes it, else the bucket before.
     """
     out = {}
     high, low, close = (np.asarray(x, dtype="float64") for x in (h, l, c))
@@ -282,7 +288,14 @@ def higher_timeframe_columns(ts_us: np.ndarray, h, l, c) -> dict[str, np.ndarray
         rsi14 = np.asarray(rsi(rc, 14))
         line = np.asarray(ema_n(rc, 12)) - np.asarray(ema_n(rc, 26))
         a = np.asarray(adx(rh, rl, rc)[0])
-        out[f"rsi_14_{tf}"], out[f"macd_{tf}"], out[f"adx_{tf}"] = rsi14[which], line[which], a[which]
+        pick = which
+        if base_seconds is not None:
+            closes_bucket = ts_us + base_seconds * 1_000_000 >= bucket + secs * 1_000_000
+            pick = np.where(closes_bucket, which, which - 1)
+        valid = pick >= 0
+        safe = np.where(valid, pick, 0)
+        for name, arr in ((f"rsi_14_{tf}", rsi14), (f"macd_{tf}", line), (f"adx_{tf}", a)):
+            out[name] = np.where(valid, arr[safe], np.nan)
     return out
 
 
@@ -320,9 +333,12 @@ def compute_series(pdf: pd.DataFrame, groups: Iterable[str]) -> pd.DataFrame:
             for name, arr in values.items():
                 pdf[name] = arr
             continue
-        if g == "mtf":
+        if g in ("mtf", "mtf_causal"):
             ts_us = pdf["ts"].astype("datetime64[us]").astype("int64").to_numpy()
-            values = higher_timeframe_columns(ts_us, h, l, c)
+            base = None
+            if g == "mtf_causal":
+                base = BASE_SECONDS.get(str(pdf["timeframe"].iloc[0])) if len(pdf) else None
+            values = higher_timeframe_columns(ts_us, h, l, c, base)
         else:
             values = _compute(g, h, l, c, v)
         for name, vals in values.items():

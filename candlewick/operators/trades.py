@@ -315,3 +315,12 @@ def strategy_returns(frame: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> Dat
     nxt = F.lead("close", 1).over(series_window(keys))
     returns = F.try_divide(nxt, F.col("close")) - 1
     return frame.withColumn("returns", returns).withColumn("strategy", F.col("returns") * F.col("pred"))
+
+
+def write_positions(positions: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Writes closed positions as one folder per symbol (CSV with a header, or parquet);
+    a symbol without positions gets no folder."""
+    writer = positions.write.mode("append").partitionBy("symbol").format(fmt)
+    if fmt == "csv":
+        writer = writer.option("header", "true")
+    writer.save(path)

@@ -198,7 +198,7 @@ def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     frame = ens.trade_frame(bars, _votes(spark, data_dir))
     frame = frame.persist()
     positions = tr.trade_positions(frame).persist()
-    positions.write.partitionBy("symbol").parquet(os.path.join(out, "positions"))
+    tr.write_positions(positions, os.path.join(out, "positions"))
     tr.trade_ledger(frame).write.parquet(os.path.join(out, "ledger"))
     tr.equity_curve(frame).write.parquet(os.path.join(out, "equity"))
     _summary(frame, bars, positions).write.mode("append").parquet(os.path.join(out, "run_history"))

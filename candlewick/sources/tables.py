@@ -134,3 +134,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     if os.path.isdir(path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
+
+
+def read_records(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read records shaped like table ``name`` from parquet, CSV (with a header) or JSON lines,
+    always with the table's fixed schema."""
+    reader = spark.read.schema(SCHEMAS[name]).format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", "true")
+    return reader.load(path)

@@ -51,3 +51,23 @@ def test_higher_timeframes_equal_rollup_and_asof_join(spark):
             {"rsi_14": f"rsi_14_{tf}", "macd": f"macd_{tf}", "adx": f"adx_{tf}"})
     expect = out.select(*got.columns)
     assert compare(got.toPandas(), expect.toPandas()) == []
+
+
+def test_causal_higher_timeframes_use_only_closed_buckets(spark):
+
+    base = _bars(spark)
+    got = recursive_indicators(base, ["mtf_causal"]).select(
+        "symbol", "timeframe", "ts", F.col("rsi_14_4h").alias("c4"), F.col("macd_1d").alias("c1d"))
+    rolled = bar_ops.timeframe_rollup(base, {"1h": ("4h", "1d"), "15m": ("4h", "1d")})
+    higher = recursive_indicators(rolled, ["rsi", "macd"]).withColumn(
+        "close_ts", F.when(F.col("timeframe") == "4h", F.col("ts") + F.expr("INTERVAL 4 HOURS"))
+        .otherwise(F.col("ts") + F.expr("INTERVAL 1 DAY")))
+    step = F.when(F.col("timeframe") == "1h", F.expr("INTERVAL 1 HOUR")).otherwise(F.expr("INTERVAL 15 MINUTES"))
+    left = base.withColumn("bar_close", F.col("ts") + step)
+    out = left
+    for tf, col, alias in (("4h", "rsi_14", "c4"), ("1d", "macd", "c1d")):
+        side = higher.filter(F.col("timeframe") == tf).select("symbol", F.col("close_ts"), F.col(col))
+        out = asof_join(out, side, ["symbol"], [col], left_ts="bar_close", right_ts="close_ts").withColumnRenamed(
+            col, alias)
+    expect = out.select("symbol", "timeframe", "ts", "c4", "c1d")
+    assert compare(got.toPandas(), expect.toPandas()) == []

@@ -76,3 +76,16 @@ def test_return_quantiles_are_observed_values_within_rank_tolerance(spark, data_
             ranks = np.flatnonzero(xs == value) + 1
             target = math.ceil(q * len(xs))
             assert len(ranks) and np.min(np.abs(ranks - target)) <= 0.01 * len(xs) + 1e-9, (row.symbol, name)
+
+
+def test_records_read_the_same_from_csv_json_and_parquet(spark, data_root, tmp_path):
+    from candlewick.sources.tables import read_records
+
+    klines = read_table(spark, os.path.join(data_root, "sf0.001"), "klines").orderBy(
+        "symbol", "timeframe", "open_time", "fetched_at", "close").limit(50).persist()
+    klines.write.option("header", "true").csv(str(tmp_path / "k.csv"))
+    klines.write.json(str(tmp_path / "k.json"))
+    klines.write.parquet(str(tmp_path / "k.parquet"))
+    frames = [read_records(spark, str(tmp_path / f"k.{fmt}"), "klines", fmt) for fmt in ("csv", "json", "parquet")]
+    rows = [sorted(map(tuple, f.collect()), key=lambda r: (r[0], r[2], str(r[9]))) for f in frames]
+    assert len(rows[0]) == 50 and rows[0] == rows[2] and rows[1] == rows[2]
