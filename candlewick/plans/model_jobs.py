@@ -29,27 +29,39 @@ FIT_PARALLELISM = 16
 
 
 def _dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.direction_dataset(load_ohlcv(spark, data_dir)).persist()
+    return M.direction_dataset(load_ohlcv(spark, data_dir))
+
+
+def _fitted(fit, data: DataFrame):
+    """Runs ``fit`` (which trains eagerly) on ``data`` cached, then releases the cache.
+
+    The returned scores stay lazy; computing them re-derives the rows they need.
+    """
+    data.persist()
+    try:
+        return fit(data)
+    finally:
+        data.unpersist()
 
 
 def random_forest_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled random forest (100 trees, 70% of features per split, seed 42) scored on held-out rows."""
-    return M.fit_and_score("rf", _dataset(spark, data_dir))
+    return _fitted(lambda d: M.fit_and_score("rf", d), _dataset(spark, data_dir))
 
 
 def boosted_trees_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient-boosted trees (100 rounds, rate 0.1, depth 5) scored on held-out rows."""
-    return M.fit_and_score("gb", _dataset(spark, data_dir))
+    return _fitted(lambda d: M.fit_and_score("gb", d), _dataset(spark, data_dir))
 
 
 def regularized_boosting_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees with 0.8 row subsampling and a minimum split gain, scored on held-out rows."""
-    return M.fit_and_score("xgb", _dataset(spark, data_dir))
+    return _fitted(lambda d: M.fit_and_score("xgb", d), _dataset(spark, data_dir))
 
 
 def kernel_svm_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-balanced RBF classifier (random Fourier features) below 10,000 training rows."""
-    return M.kernel_svm_scores(_dataset(spark, data_dir))
+    return _fitted(M.kernel_svm_scores, _dataset(spark, data_dir))
 
 
 def sequence_classifier_direction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +70,8 @@ def sequence_classifier_direction(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _forest(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, list[str]]:
-    data = _dataset(spark, data_dir)
-    model = M.fit_member("rf", data.filter(F.col("split") == "train"), M.DIRECTION_FEATURES)
-    return model, M.DIRECTION_FEATURES
+    train = _dataset(spark, data_dir).filter(F.col("split") == "train")
+    return _fitted(lambda d: M.fit_member("rf", d, M.DIRECTION_FEATURES), train), M.DIRECTION_FEATURES
 
 
 def _ranked(spark: SparkSession, pairs: list[tuple[str, float]], keep: int) -> DataFrame:
@@ -105,7 +116,10 @@ def cross_validate(data: DataFrame, members=M.CLASSICAL_MEMBERS, k: int = 5,
     for f in range(k):
         train = folds.filter((F.col("fold") == f) & (F.col("role") == "train"))
         jobs += [((f, m), m, train) for m in members]
-    models = _fit_all(jobs, features)
+    try:
+        models = _fit_all(jobs, features)
+    finally:
+        folds.unpersist()
     if fitted is not None:
         fitted.update({key: models[key] for key, _, _ in extra_jobs})
     results = []
@@ -128,7 +142,7 @@ def cross_validate(data: DataFrame, members=M.CLASSICAL_MEMBERS, k: int = 5,
 
 def walk_forward_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-fold accuracy, precision, recall and F1 of each classical member and of their blend."""
-    return cross_validate(_dataset(spark, data_dir))
+    return _fitted(cross_validate, _dataset(spark, data_dir))
 
 
 def _scaler_stats(train: DataFrame, features: list[str]) -> DataFrame:
@@ -164,24 +178,31 @@ def train_bundle(spark: SparkSession, data: DataFrame, root: str, features: list
     """Scales per series, fits the classical members on all rows and stores them as a bundle."""
     features = list(features or M.DIRECTION_FEATURES)
     scaler, scaled = _bundle_inputs(data, features)
-    models = _fit_all([(m, m, scaled) for m in M.CLASSICAL_MEMBERS], features)
-    imp = [v for _, v in M.importances(models["rf"], features)]
-    return save_bundle(spark, root, models, features, imp, scaler)
+    try:
+        models = _fit_all([(m, m, scaled) for m in M.CLASSICAL_MEMBERS], features)
+        imp = [v for _, v in M.importances(models["rf"], features)]
+        return save_bundle(spark, root, models, features, imp, scaler)
+    finally:
+        scaled.unpersist()
+        scaler.unpersist()
 
 
 def model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels bars, scales, cross-validates and fits the ensemble, then stores models,
     scaler, feature order and importances. Returns the walk-forward fold metrics."""
-    data = _dataset(spark, data_dir)
+    data = _dataset(spark, data_dir).persist()
     features = list(M.DIRECTION_FEATURES)
     scaler, scaled = _bundle_inputs(data, features)
     final: dict = {}
-    metrics = cross_validate(data, extra_jobs=[(("final", m), m, scaled) for m in M.CLASSICAL_MEMBERS],
-                             fitted=final).persist()
-    metrics.count()
-    models = {m: final[("final", m)] for m in M.CLASSICAL_MEMBERS}
-    imp = [v for _, v in M.importances(models["rf"], features)]
-    save_bundle(spark, os.path.join(run_dir(spark, "models"), "bundles"), models, features, imp, scaler)
+    try:
+        metrics = cross_validate(data, extra_jobs=[(("final", m), m, scaled) for m in M.CLASSICAL_MEMBERS],
+                                 fitted=final)
+        models = {m: final[("final", m)] for m in M.CLASSICAL_MEMBERS}
+        imp = [v for _, v in M.importances(models["rf"], features)]
+        save_bundle(spark, os.path.join(run_dir(spark, "models"), "bundles"), models, features, imp, scaler)
+    finally:
+        for df in (scaled, scaler, data):
+            df.unpersist()
     return metrics
 
 
@@ -207,7 +228,7 @@ def model_reload_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the newest bundle (training one if missing or broken) and scores every bar."""
     data = _dataset(spark, data_dir)
     root = os.path.join(run_dir(spark, "models"), "bundles")
-    bundle = _bundle_for(spark, data, root)
+    bundle = _fitted(lambda d: _bundle_for(spark, d, root), data)
     scored = score_bundle(bundle, data)
     blended = M.blend(scored, {m: BLEND[m] for m in bundle.members})
     return blended.withColumns(ens.signal_columns(F.col("pred_proba"))).select(
@@ -219,7 +240,7 @@ def score_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored member's probability and prediction on the aligned feature rows."""
     data = _dataset(spark, data_dir)
     root = os.path.join(run_dir(spark, "models"), "bundles")
-    bundle = _bundle_for(spark, data, root)
+    bundle = _fitted(lambda d: _bundle_for(spark, d, root), data)
     cols = [c for m in bundle.members for c in (f"proba_{m}", f"pred_{m}")]
     return score_bundle(bundle, data).select(*KEY_COLS, *cols)
 
@@ -235,14 +256,14 @@ def strategy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch run for all symbols: bars, features, labels, models, signals,
     trades and one summary row per series."""
     bars = load_ohlcv(spark, data_dir)
-    data = M.direction_dataset(bars).persist()
+    data = M.direction_dataset(bars)
     root = os.path.join(run_dir(spark, "models"), "bundles")
-    bundle = _bundle_for(spark, data, root)
+    bundle = _fitted(lambda d: _bundle_for(spark, d, root), data)
     scored = M.blend(score_bundle(bundle, data), {m: BLEND[m] for m in bundle.members})
     votes = scored.select(*KEYS, F.col("ts").alias("bar_time"), "pred_proba").withColumns(
         ens.signal_columns(F.col("pred_proba")))
-    frame = ens.trade_frame(bars, votes).persist()
-    positions = tr.trade_positions(frame).persist()
+    frame = ens.trade_frame(bars, votes)
+    positions = tr.trade_positions(frame)
     series = frame.select(*KEYS).distinct()
     stats = rep.trade_stats(positions, series)
     summary = rep.run_summary(stats, rep.fee_analysis(stats), rep.holding_return(positions, bars, series),
