@@ -156,3 +156,26 @@ def test_max_drawdown_of_worked_case(spark):
         worst = min(worst, (e / peak - 1) * 100)
     got = rep.max_drawdown(tr.equity_curve(frame)).first()
     assert math.isclose(got.max_drawdown_pct, worst, rel_tol=1e-12) and got.peak_equity == max(eq)
+
+
+def test_ledger_and_summary_laws_on_stored_tables(spark, data_root):
+    import os
+
+    from candlewick.plans import trade_jobs
+
+    d = os.path.join(data_root, "sf0.001")
+    ledger = trade_jobs.trade_ledger(spark, d).toPandas()
+    for (sym, tf), g in ledger.groupby(["symbol", "timeframe"]):
+        g = g.sort_values(["date", "action"])
+        stakes = g[g.action == "BUY"].value.sum()
+        nets = (g[g.action == "SELL"].value - g[g.action == "SELL"].fee).sum()
+        assert math.isclose(g.capital.iloc[-1], 11 - stakes + nets, rel_tol=1e-9, abs_tol=1e-9), sym
+        assert (g.capital >= -1e-12).all()
+    positions = trade_jobs.trade_positions(spark, d).toPandas()
+    summary = trade_jobs.run_summary(spark, d).toPandas()
+    for _, row in summary.iterrows():
+        mine = positions[(positions.symbol == row.pair) & (positions.timeframe == row.timeframe)]
+        assert row.total_trades == len(mine)
+        assert math.isclose(row.profit, row.final_capital - 11, abs_tol=1e-12)
+        if len(mine) == 0:
+            assert row.market_condition == "UNKNOWN" and row.outperformance == 0
