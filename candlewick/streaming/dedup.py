@@ -58,6 +58,10 @@ def dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, kept: Batc
     fresh = df.filter(F.col("_first") & on_time).drop("_run_max", "_first", "_prev_max")
     earlier = kept.read(spark, before=batch_id)
     if earlier is not None:
+        # Only stored bars at or after the batch's earliest open time can repeat a key in it.
+        earliest = batch.agg(F.min("open_time")).first()[0]
+        if earliest is not None:
+            earlier = earlier.filter(F.col("open_time") >= F.lit(earliest))
         fresh = fresh.join(earlier.select(*BAR_KEY), list(BAR_KEY), "left_anti")
     kept.write(spark, batch_id, fresh)
     batch_max = batch.groupBy("timeframe").agg(F.max("open_time").alias("max_open_time"))

@@ -23,6 +23,9 @@ def signals_batch(spark: SparkSession, batch: DataFrame, batch_id: int, firsts:
     )
     seen = firsts.read(spark, before=batch_id)
     if seen is not None:
+        # Only bars at or after the batch's earliest bar can match; the filter reaches the file scan.
+        earliest = batch.agg(F.min("bar_time")).first()[0]
+        seen = seen.filter(F.col("bar_time") >= F.lit(earliest)) if earliest is not None else seen
         first = first.join(seen.select(*SCORE_KEYS), list(SCORE_KEYS), "left_anti")
     first = first.persist()
     firsts.write(spark, batch_id, first)
