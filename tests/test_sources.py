@@ -5,7 +5,6 @@ import os
 from datetime import datetime
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from candlewick.operators import stats
 from candlewick.sources import run_history as rh
