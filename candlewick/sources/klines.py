@@ -95,8 +95,13 @@ def ingest_bars(spark: SparkSession, klines: DataFrame, table_path: str, quarant
     leaves the table unchanged. Invalid final snapshots are appended to
     ``quarantine_path``.
     """
-    quarantined_bars(klines).write.mode("append").parquet(quarantine_path)
-    fresh = clean_bars(klines, keep_fetched_at=True).withColumn("bar_month", F.date_format("ts", "yyyy-MM"))
+    finals = _typed(final_snapshots(klines)).withColumn("reason", invalid_reason()).persist()
+    finals.filter(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_path)
+    fresh = (
+        finals.filter(F.col("reason").isNull())
+        .select(*BAR_COLUMNS, "fetched_at")
+        .withColumn("bar_month", F.date_format("ts", "yyyy-MM"))
+    )
     current = read_bars_table(spark, table_path)
     merged = fresh
     if current is not None:
@@ -115,4 +120,5 @@ def ingest_bars(spark: SparkSession, klines: DataFrame, table_path: str, quarant
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("timeframe", "bar_month").parquet(table_path)
     )
+    finals.unpersist()
     return spark.read.parquet(table_path).select(*BAR_COLUMNS)
