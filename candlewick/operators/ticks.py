@@ -38,14 +38,19 @@ def tick_quality(ticks: DataFrame, late_after_seconds: float = 60.0) -> DataFram
 
 
 def rejected_prints(ticks: DataFrame) -> DataFrame:
-    """Distinct prints that cannot enter a bar, with the reason."""
+    """Distinct prints that cannot enter a bar, with the reason.
+
+    The defect filter runs on the raw rows first, so only rejected rows are
+    shuffled for the de-duplication.
+    """
     price = F.col("price")
     reason = (
         F.when(~(finite(price) & (price > 0)), F.lit("bad_price"))
         .when(F.col("qty").isNull(), F.lit("null_qty"))
         .when(F.col("qty") <= 0, F.lit("bad_qty"))
     )
-    return distinct_prints(ticks).withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    return ticks.withColumn("reason", reason).filter(F.col("reason").isNotNull()).dropDuplicates(
+        ["venue_id", "trade_id"])
 
 
 def kept_prints(ticks: DataFrame) -> DataFrame:
