@@ -41,9 +41,11 @@ def floor_time(ts: Column, seconds: Column | int) -> Column:
 
 
 def timeframe_seconds(tf: Column) -> Column:
-    """Seconds per bar for a timeframe string column (NULL when unknown)."""
-    mapping = F.create_map(*[x for k, v in TIMEFRAME_SECONDS.items() for x in (F.lit(k), F.lit(v))])
-    return F.try_element_at(mapping, tf)
+    """Seconds per bar for a timeframe string column such as ``15m``, ``2h`` or ``1w`` (NULL when malformed)."""
+    number = F.nullif(F.regexp_extract(tf, r"^([1-9]\d{0,5})[smhdw]$", 1), F.lit("")).cast("int")
+    unit = F.when(tf.endswith("s"), 1).when(tf.endswith("m"), 60).when(tf.endswith("h"), 3600).when(
+        tf.endswith("d"), 86400).when(tf.endswith("w"), 604800)
+    return number * unit
 
 
 # ------------------------------------------------------------------ ticks
@@ -147,7 +149,7 @@ def latest_bars(bars: DataFrame, n: int = 500, keys: Sequence[str] = SERIES_KEYS
 def time_range(bars: DataFrame, start: datetime | str, end: datetime | str | None = None) -> DataFrame:
     """Bars with ``start <= ts <= end`` (no upper bound when ``end`` is None).
 
-    A plain comparison on ``ts`` reaches the file scan as a pushed filter.
+    Where ``ts`` is a stored column, the comparison reaches the file scan.
     """
     cond = F.col("ts") >= F.lit(start).cast("timestamp")
     if end is not None:

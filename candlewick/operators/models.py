@@ -45,18 +45,30 @@ SVM_MAX_TRAIN_ROWS = 10_000
 SEQUENCE_MIN_TRAIN_ROWS = 1_000
 
 
+def _with_direction_features(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
+    df = ind.price_changes(bars, keys=keys)
+    df = ind.lag_features(df, keys=keys)
+    df = ind.bollinger(df, keys=keys)
+    return recursive_indicators(df, ["rsi", "macd", "atr"], keys)
+
+
+def direction_features(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """The direction model's inputs for every bar that has them all, the newest and sideways bars included.
+
+    This is what to score: it needs no later bar.
+    """
+    df = _with_direction_features(bars, keys).dropna(how="any", subset=DIRECTION_FEATURES)
+    return df.select(*keys, "ts", *DIRECTION_FEATURES)
+
+
 def direction_dataset(bars: DataFrame, threshold: float = 0.001, test_fraction: float = 0.2,
                       keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """Thresholded next-bar labels with price, lag and oscillator features and a chronological split.
+    """Rows to learn from: thresholded next-bar labels with price, lag and oscillator features and a chronological split.
 
     Features are computed on every bar first; rows with a missing feature are
     then dropped and the last ``test_fraction`` of each series' rows is 'test'.
     """
-    df = ind.price_changes(bars, keys=keys)
-    df = ind.lag_features(df, keys=keys)
-    df = ind.bollinger(df, keys=keys)
-    df = recursive_indicators(df, ["rsi", "macd", "atr"], keys)
-    df = labels.label_threshold(df, threshold, keys)
+    df = labels.label_threshold(_with_direction_features(bars, keys), threshold, keys)
     df = df.dropna(how="any", subset=DIRECTION_FEATURES)
     df = labels.chrono_split(df, test_fraction, keys)
     return df.select(*keys, "ts", *DIRECTION_FEATURES, "target", "split").withColumn(

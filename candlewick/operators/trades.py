@@ -229,11 +229,11 @@ def _equity_frame(res: dict, params: TradeParams, keys: Sequence[str]) -> pd.Dat
     return out
 
 
-def _apply(frame: DataFrame, keys: Sequence[str], schema: T.StructType, build) -> DataFrame:
+def _apply(frame: DataFrame, keys: Sequence[str], schema: T.StructType, params: TradeParams, build) -> DataFrame:
     cols = [*keys, "ts", "open", "high", "low", "close", "signal"]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return build(walk(pdf)).reindex(columns=[f.name for f in schema.fields])
+        return build(walk(pdf, params)).reindex(columns=[f.name for f in schema.fields])
 
     return frame.select(*cols).groupBy(*keys).applyInPandas(run, schema=schema)
 
@@ -250,7 +250,7 @@ def trade_positions(frame: DataFrame, params: TradeParams = DEFAULT, keys: Seque
         T.StructField("qty", T.DoubleType()), T.StructField("exit_reason", T.StringType()),
         T.StructField("pnl", T.DoubleType()), T.StructField("pnl_pct", T.DoubleType()),
     ])
-    return _apply(frame, keys, schema, lambda res: _positions_frame(res, keys))
+    return _apply(frame, keys, schema, params, lambda res: _positions_frame(res, keys))
 
 
 def trade_ledger(frame: DataFrame, params: TradeParams = DEFAULT, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
@@ -261,7 +261,7 @@ def trade_ledger(frame: DataFrame, params: TradeParams = DEFAULT, keys: Sequence
         T.StructField("value", T.DoubleType()), T.StructField("fee", T.DoubleType()),
         T.StructField("capital", T.DoubleType()), T.StructField("reason", T.StringType()),
     ])
-    return _apply(frame, keys, schema, lambda res: _ledger_frame(res, params, keys))
+    return _apply(frame, keys, schema, params, lambda res: _ledger_frame(res, params, keys))
 
 
 def equity_curve(frame: DataFrame, params: TradeParams = DEFAULT, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
@@ -269,7 +269,7 @@ def equity_curve(frame: DataFrame, params: TradeParams = DEFAULT, keys: Sequence
     schema = T.StructType(_key_fields(frame, keys) + [
         T.StructField("date", T.TimestampType()), T.StructField("equity", T.DoubleType()),
     ])
-    return _apply(frame, keys, schema, lambda res: _equity_frame(res, params, keys))
+    return _apply(frame, keys, schema, params, lambda res: _equity_frame(res, params, keys))
 
 
 def barrier_exits(frame: DataFrame, params: TradeParams = DEFAULT, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:

@@ -16,21 +16,22 @@ from candlewick.operators import stats
 from candlewick.operators import ticks as tick_ops
 from candlewick.plans.common import KEY_COLS, load_clean_bars, load_ohlcv
 from candlewick.session import run_dir
-from candlewick.sources.klines import BAR_COLUMNS, ingest_bars
+from candlewick.sources.klines import BAR_COLUMNS, clean_bars, ingest_bars
 from candlewick.sources.tables import read_table
 
 
-def bars_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upserts the valid final klines into a bars table partitioned by timeframe and day;
-    bad bars go to quarantine.
+def bars_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Upserts the valid final klines into the bars table under ``folder``, partitioned by
+    timeframe and month; bad bars go to quarantine beside it.
 
-    Writes under a fresh folder of the session's checkpoint directory and
-    returns the published table.
+    Without ``folder``, a new one under the session's work folder is used.
+    Returns the published table.
     """
-    out = run_dir(spark, "bars_ingest")
+    run = run_dir(spark, "bars_ingest")
+    out = folder or run
     klines = read_table(spark, data_dir, "klines")
     return ingest_bars(spark, klines, os.path.join(out, "bars"), os.path.join(out, "quarantine"),
-                       os.path.join(out, "staging")).select(*BAR_COLUMNS)
+                       os.path.join(run, "staging")).select(*BAR_COLUMNS)
 
 
 def tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,9 @@ def time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean bars from 2024-02-01 to 2024-02-15 (UTC), both ends included."""
     start = datetime(2024, 2, 1, tzinfo=timezone.utc)
     end = datetime(2024, 2, 15, tzinfo=timezone.utc)
-    return bar_ops.time_range(load_ohlcv(spark, data_dir), start, end)
+    opened = F.col("open_time").between(*(int(t.timestamp() * 1000) for t in (start, end)))
+    bars = clean_bars(read_table(spark, data_dir, "klines").filter(opened))  # the filter reaches the scan
+    return bar_ops.time_range(bars.select(*KEY_COLS, "open", "high", "low", "close", "volume"), start, end)
 
 
 def bollinger_zone_next_move(spark: SparkSession, data_dir: str) -> DataFrame:

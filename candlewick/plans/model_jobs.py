@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -32,14 +33,21 @@ def _dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.direction_dataset(load_ohlcv(spark, data_dir))
 
 
-def _fitted(fit, data: DataFrame):
-    """Runs ``fit`` (which trains eagerly) on ``data`` cached, then releases the cache.
+def _compact(data: DataFrame) -> DataFrame:
+    """``data`` in one partition per core: fitting runs thousands of small jobs over it."""
+    return data.coalesce(data.sparkSession.sparkContext.defaultParallelism)
 
-    The returned scores stay lazy; computing them re-derives the rows they need.
-    """
-    data.persist()
+
+def _fitted(fit, data: DataFrame):
+    """Runs ``fit`` on ``data`` while it is cached. Scores that it returns are stored before the cache goes."""
+    data = _compact(data).persist()
     try:
-        return fit(data)
+        result = fit(data)
+        if isinstance(result, DataFrame):
+            path = run_dir(data.sparkSession, "scores")
+            result.write.parquet(path)
+            return data.sparkSession.read.schema(result.schema).parquet(path)
+        return result
     finally:
         data.unpersist()
 
@@ -103,41 +111,69 @@ def _fit_all(jobs: list[tuple[str, str, DataFrame]], features: list[str]) -> dic
         return dict(pool.map(one, jobs))
 
 
+def _fold_models(folds: DataFrame, members, k: int, features: list[str], extra_jobs=()) -> dict:
+    """Each member fitted on each fold's training rows, all submitted together so that Spark runs them side by side."""
+    jobs = list(extra_jobs)
+    for f in range(k):
+        train = folds.filter((F.col("fold") == f) & (F.col("role") == "train"))
+        jobs += [((f, m), m, train) for m in members]
+    return _fit_all(jobs, features)
+
+
+def _blended(models: dict, fold: int, rows: DataFrame, members) -> DataFrame:
+    for m in members:
+        rows = M.class_one_proba(models[(fold, m)], rows, m)
+    return M.blend(rows, {m: BLEND[m] for m in members if m in BLEND})
+
+
 def cross_validate(data: DataFrame, members=M.CLASSICAL_MEMBERS, k: int = 5,
                    features: list[str] = M.DIRECTION_FEATURES, extra_jobs=(), fitted: dict | None = None) -> DataFrame:
     """Fits every member on each walk-forward fold's training rows (pooled over series)
     and reports per-fold metrics of each member and of their blend on the test rows.
 
-    All fits are submitted together (``extra_jobs`` may add more, whose models
-    are put into ``fitted``), so Spark runs them side by side.
+    ``extra_jobs`` may add more fits, whose models are put into ``fitted``. The
+    folds stay cached until the metrics, a few rows, are computed.
     """
-    folds = walk_forward_folds(data.drop("split"), k).persist()
-    jobs = list(extra_jobs)
-    for f in range(k):
-        train = folds.filter((F.col("fold") == f) & (F.col("role") == "train"))
-        jobs += [((f, m), m, train) for m in members]
+    folds = _compact(walk_forward_folds(data.drop("split"), k)).persist()
     try:
-        models = _fit_all(jobs, features)
+        models = _fold_models(folds, members, k, features, extra_jobs)
+        parts = []
+        for f in range(k):
+            scored = _blended(models, f, folds.filter((F.col("fold") == f) & (F.col("role") == "test")), members)
+            named = [F.struct(F.lit(m).alias("model"), F.col(f"pred_{m}").alias("pred")) for m in members]
+            named.append(F.struct(F.lit("blend").alias("model"), F.col("pred")))
+            parts.append(scored.select("fold", "target", F.explode(F.array(*named)).alias("p")).select("p.*", "fold", "target"))
+        metrics = fold_metrics(reduce(DataFrame.unionByName, parts), ["model", "fold"])
+        rows = metrics.collect()
     finally:
         folds.unpersist()
     if fitted is not None:
         fitted.update({key: models[key] for key, _, _ in extra_jobs})
-    results = []
-    for f in range(k):
-        test = folds.filter((F.col("fold") == f) & (F.col("role") == "test"))
-        scored = test
-        for m in members:
-            scored = M.class_one_proba(models[(f, m)], scored, m)
-        weights = {m: BLEND[m] for m in members if m in BLEND}
-        scored = M.blend(scored, weights).withColumn("pred_blend", F.col("pred"))
-        for name in [*members, "blend"]:
-            part = scored.select(F.lit(name).alias("model"), F.lit(f).alias("fold"),
-                                 F.col(f"pred_{name}").alias("pred"), "target")
-            results.append(part)
-    out = results[0]
-    for part in results[1:]:
-        out = out.unionByName(part)
-    return fold_metrics(out, ["model", "fold"])
+    return data.sparkSession.createDataFrame(rows, metrics.schema)
+
+
+def out_of_fold_scores(bars: DataFrame, members=M.CLASSICAL_MEMBERS, k: int = 5) -> DataFrame:
+    """``pred_proba`` of every bar with features since the first test fold, from models that saw only earlier rows.
+
+    Bars between two folds' first test rows, labelled or not, are scored by the
+    earlier fold's models.
+    """
+    folds = _compact(walk_forward_folds(M.direction_dataset(bars).drop("split"), k)).persist()
+    try:
+        models = _fold_models(folds, members, k, list(M.DIRECTION_FEATURES))
+        starts = folds.filter(F.col("role") == "test").groupBy(*KEYS, "fold").agg(F.min("ts").alias("start"))
+        starts = starts.groupBy(*KEYS).agg(F.array_sort(F.collect_list(F.struct("start", "fold"))).alias("starts"))
+        rows = M.direction_features(bars).join(starts, KEYS)
+        begun = F.filter("starts", lambda s: s["start"] <= F.col("ts"))
+        rows = rows.withColumn("fold", F.get(begun, F.size(begun) - 1)["fold"]).filter("fold is not null").drop("starts")
+        rows = _compact(rows).persist()
+        parts = [_blended(models, f, rows.filter(F.col("fold") == f), members) for f in range(k)]
+        path = run_dir(bars.sparkSession, "scores")
+        reduce(DataFrame.unionByName, parts).select(*KEY_COLS, "fold", "pred_proba").write.parquet(path)
+        rows.unpersist()
+    finally:
+        folds.unpersist()
+    return bars.sparkSession.read.parquet(path)
 
 
 def walk_forward_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +207,7 @@ def apply_scaler(df: DataFrame, scaler: DataFrame, features: list[str]) -> DataF
 
 def _bundle_inputs(data: DataFrame, features: list[str]) -> tuple[DataFrame, DataFrame]:
     scaler = _scaler_stats(data, features).persist()
-    return scaler, apply_scaler(data, scaler, features).persist()
+    return scaler, _compact(apply_scaler(data, scaler, features)).persist()
 
 
 def train_bundle(spark: SparkSession, data: DataFrame, root: str, features: list[str] | None = None) -> str:
@@ -187,10 +223,10 @@ def train_bundle(spark: SparkSession, data: DataFrame, root: str, features: list
         scaler.unpersist()
 
 
-def model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_training(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Labels bars, scales, cross-validates and fits the ensemble, then stores models,
-    scaler, feature order and importances. Returns the walk-forward fold metrics."""
-    data = _dataset(spark, data_dir).persist()
+    scaler, feature order and importances under ``folder``. Returns the walk-forward fold metrics."""
+    data = _compact(_dataset(spark, data_dir)).persist()
     features = list(M.DIRECTION_FEATURES)
     scaler, scaled = _bundle_inputs(data, features)
     final: dict = {}
@@ -199,7 +235,7 @@ def model_training(spark: SparkSession, data_dir: str) -> DataFrame:
                                  fitted=final)
         models = {m: final[("final", m)] for m in M.CLASSICAL_MEMBERS}
         imp = [v for _, v in M.importances(models["rf"], features)]
-        save_bundle(spark, os.path.join(run_dir(spark, "models"), "bundles"), models, features, imp, scaler)
+        save_bundle(spark, _bundle_root(spark, folder), models, features, imp, scaler)
     finally:
         for df in (scaled, scaler, data):
             df.unpersist()
@@ -219,30 +255,32 @@ def _bundle_for(spark: SparkSession, data: DataFrame, root: str):
     """The newest usable bundle under ``root``; retrains when it is missing or its features are absent."""
     bundle = latest_bundle(spark, root)
     if bundle is None or not set(bundle.features) <= set(data.columns):
-        train_bundle(spark, data, root)
+        _fitted(lambda d: train_bundle(spark, d, root), data)
         bundle = latest_bundle(spark, root)
     return bundle
 
 
-def model_reload_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads the newest bundle (training one if missing or broken) and scores every bar."""
-    data = _dataset(spark, data_dir)
-    root = os.path.join(run_dir(spark, "models"), "bundles")
-    bundle = _fitted(lambda d: _bundle_for(spark, d, root), data)
-    scored = score_bundle(bundle, data)
+def _bundle_root(spark: SparkSession, folder: str | None) -> str:
+    return os.path.join(folder or run_dir(spark, "models"), "bundles")
+
+
+def model_reload_score(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Loads the newest bundle under ``folder`` (training one if missing or broken) and scores every bar with features."""
+    bars = load_ohlcv(spark, data_dir)
+    bundle = _bundle_for(spark, M.direction_dataset(bars), _bundle_root(spark, folder))
+    scored = score_bundle(bundle, M.direction_features(bars))
     blended = M.blend(scored, {m: BLEND[m] for m in bundle.members})
     return blended.withColumns(ens.signal_columns(F.col("pred_proba"))).select(
         *KEY_COLS, *[f"proba_{m}" for m in bundle.members], "pred_proba", "pred", "signal"
     )
 
 
-def score_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_models(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each stored member's probability and prediction on the aligned feature rows."""
-    data = _dataset(spark, data_dir)
-    root = os.path.join(run_dir(spark, "models"), "bundles")
-    bundle = _fitted(lambda d: _bundle_for(spark, d, root), data)
+    bars = load_ohlcv(spark, data_dir)
+    bundle = _bundle_for(spark, M.direction_dataset(bars), _bundle_root(spark, folder))
     cols = [c for m in bundle.members for c in (f"proba_{m}", f"pred_{m}")]
-    return score_bundle(bundle, data).select(*KEY_COLS, *cols)
+    return score_bundle(bundle, M.direction_features(bars)).select(*KEY_COLS, *cols)
 
 
 def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,13 +292,9 @@ def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strategy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch run for all symbols: bars, features, labels, models, signals,
-    trades and one summary row per series."""
+    trades and one summary row per series. Each bar is scored by models fitted on earlier bars only."""
     bars = load_ohlcv(spark, data_dir)
-    data = M.direction_dataset(bars)
-    root = os.path.join(run_dir(spark, "models"), "bundles")
-    bundle = _fitted(lambda d: _bundle_for(spark, d, root), data)
-    scored = M.blend(score_bundle(bundle, data), {m: BLEND[m] for m in bundle.members})
-    votes = scored.select(*KEYS, F.col("ts").alias("bar_time"), "pred_proba").withColumns(
+    votes = out_of_fold_scores(bars).select(*KEYS, F.col("ts").alias("bar_time"), "pred_proba").withColumns(
         ens.signal_columns(F.col("pred_proba")))
     frame = ens.trade_frame(bars, votes)
     positions = tr.trade_positions(frame)

@@ -59,9 +59,12 @@ def barrier_exits(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.barrier_exits(_frame(spark, data_dir))
 
 
-def trade_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closed long-only positions, one at a time, with fee-adjusted profit."""
-    return _positions(spark, data_dir)
+def trade_positions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Closed long-only positions, one at a time, with fee-adjusted profit; also written under ``folder``, by symbol."""
+    positions = _positions(spark, data_dir)
+    path = os.path.join(folder or run_dir(spark, "positions"), "positions")
+    tr.write_positions(positions, path)
+    return spark.read.schema(positions.schema).parquet(path).select(*positions.columns)
 
 
 def trade_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,12 +118,12 @@ def _summary(frame: DataFrame, bars: DataFrame, positions: DataFrame) -> DataFra
     return rep.run_summary(stats, fees, hodl, equity, F.current_timestamp())
 
 
-def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One run-history record per series; appended to a run history table."""
+def run_summary(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """One run-history record per series, appended to the history under ``folder``; returns that history."""
     frame = _frame(spark, data_dir).persist()
     positions = tr.trade_positions(frame).persist()
     summary = _summary(frame, load_ohlcv(spark, data_dir), positions)
-    path = os.path.join(run_dir(spark, "run_history"), "runs")
+    path = os.path.join(folder or run_dir(spark, "run_history"), "runs")
     summary.write.mode("append").parquet(path)
     positions.unpersist()
     frame.unpersist()

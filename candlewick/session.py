@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,12 +29,12 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only when the session has none
-    (a local or test session) a private folder is created and registered.
+    Uses the cluster's ``spark.checkpoint.dir``. Only when the session has none,
+    a folder in Spark's warehouse, which executors share as well, takes its place.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = tempfile.mkdtemp(prefix="candlewick-")
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/candlewick-{uuid.uuid4().hex[:12]}"
         spark.sparkContext.setCheckpointDir(path)
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)

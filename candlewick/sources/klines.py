@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions import finite
+from candlewick.sources.tables import read_if_stored
 
 BAR_KEYS = ("symbol", "timeframe", "open_time")
 BAR_COLUMNS = ("symbol", "timeframe", "ts", "open", "high", "low", "close", "volume", "venue_id")
@@ -23,14 +24,12 @@ def final_snapshots(klines: DataFrame) -> DataFrame:
 
     Rows equal in the key and ``fetched_at`` are copies, so the choice is
     deterministic. ``max_by`` aggregates partially before the shuffle, which
-    folds retried fetches map-side.
+    folds retried fetches map-side; one for each column, of fixed width, is
+    planned as a hash aggregate.
     """
-    value = F.struct(*[F.col(c) for c in ("open", "high", "low", "close", "volume", "venue_id", "fetched_at")])
-    return (
-        klines.groupBy(*BAR_KEYS)
-        .agg(F.max_by(value, F.col("fetched_at")).alias("b"))
-        .select(*BAR_KEYS, "b.*")
-    )
+    values = ("open", "high", "low", "close", "volume", "venue_id")
+    return klines.groupBy(*BAR_KEYS).agg(
+        *[F.max_by(c, "fetched_at").alias(c) for c in values], F.max("fetched_at").alias("fetched_at"))
 
 
 def invalid_reason(c: DataFrame | None = None) -> Column:
@@ -72,16 +71,8 @@ def quarantined_bars(klines: DataFrame) -> DataFrame:
     )
 
 
-def read_bars_table(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The published bars table, or None if there is none yet."""
-    try:
-        return spark.read.parquet(table_path)
-    except Exception:  # nothing published at this path yet
-        return None
-
-
 def ingest_bars(spark: SparkSession, klines: DataFrame, table_path: str, quarantine_path: str,
-                staging_path: str, files_per_partition: int = 4) -> DataFrame:
+                staging_path: str, files_per_partition: int = 32) -> DataFrame:
     """Upserts the valid final bars of ``klines`` into the bars table at ``table_path``.
 
     The table is partitioned by timeframe and UTC month. Only the partitions
@@ -93,16 +84,21 @@ def ingest_bars(spark: SparkSession, klines: DataFrame, table_path: str, quarant
     and spreads a busy month over several tasks. For each bar the latest valid snapshot
     among the stored and the new rows wins, and re-running over the same input
     leaves the table unchanged. Invalid final snapshots are appended to
-    ``quarantine_path``.
+    ``quarantine_path``, each once. A stored table that cannot be read stops the
+    run before anything is overwritten.
     """
     finals = _typed(final_snapshots(klines)).withColumn("reason", invalid_reason()).persist()
-    finals.filter(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_path)
+    rejected = finals.filter(F.col("reason").isNotNull())
+    known = read_if_stored(spark, quarantine_path)
+    if known is not None:
+        rejected = rejected.join(known.select(*BAR_KEYS, "fetched_at").distinct(), [*BAR_KEYS, "fetched_at"], "left_anti")
+    rejected.select(*finals.columns).write.mode("append").parquet(quarantine_path)
     fresh = (
         finals.filter(F.col("reason").isNull())
         .select(*BAR_COLUMNS, "fetched_at")
         .withColumn("bar_month", F.date_format("ts", "yyyy-MM"))
     )
-    current = read_bars_table(spark, table_path)
+    current = read_if_stored(spark, table_path)
     merged = fresh
     if current is not None:
         touched = fresh.select("timeframe", "bar_month").distinct()

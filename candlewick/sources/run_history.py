@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlewick.sources.tables import RUN_LOG
+from candlewick.sources.tables import RUN_LOG, read_if_stored
 
 # Text layouts of the stored run time, all meaning UTC.
 RUN_TIME_LAYOUTS = ("yyyy-MM-dd HH:mm:ss", "yyyyMMdd_HHmmss", "yyyy-MM-dd'T'HH:mm:ss")
@@ -23,13 +23,6 @@ def parse_run_time(text: Column) -> Column:
     return F.coalesce(*[F.try_to_timestamp(s, F.lit(f"{layout} Z")) for layout in RUN_TIME_LAYOUTS])
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.option("mergeSchema", "true").parquet(path)
-    except Exception:  # nothing appended yet
-        return None
-
-
 def append_runs(spark: SparkSession, path: str, runs: DataFrame) -> None:
     """Appends runs whose ``run_id`` is not stored yet; earlier rows are never rewritten.
 
@@ -37,7 +30,7 @@ def append_runs(spark: SparkSession, path: str, runs: DataFrame) -> None:
     columns; readers fill them with NULL.
     """
     new = runs.dropDuplicates(["run_id"])
-    stored = _stored(spark, path)
+    stored = read_if_stored(spark, path, merge_schema=True)
     if stored is not None:
         new = new.join(stored.select("run_id").distinct(), "run_id", "left_anti")
     new.write.mode("append").parquet(path)
@@ -45,7 +38,9 @@ def append_runs(spark: SparkSession, path: str, runs: DataFrame) -> None:
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The whole history with one typed schema: one row per run, ``run_time`` parsed."""
-    stored = _stored(spark, path)
+    stored = read_if_stored(spark, path, merge_schema=True)
+    if stored is None:
+        stored = spark.createDataFrame([], RUN_LOG)
     cols = {f.name: f.dataType for f in RUN_LOG.fields}
     present = set(stored.columns)
     typed = stored.select(*[

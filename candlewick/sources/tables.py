@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -121,6 +122,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_if_stored(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was ever written there.
+
+    Only an absent or empty folder counts as nothing. Any other failure is
+    raised: a caller that took it for an empty table could overwrite stored rows.
+    """
+    try:
+        return spark.read.option("mergeSchema", merge_schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, on any file system that Spark reads, is an existing folder."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(hadoop_path) and files.getFileStatus(hadoop_path).isDirectory()
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one stored table as a stream of appended files.
 
@@ -131,7 +153,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
 
