@@ -24,6 +24,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -124,6 +125,12 @@ class PieceEncoder:
         return [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> PieceEncoder:
+    """The encoder of this Python process: tasks that follow one another keep what it has learnt."""
+    return PieceEncoder(path)
+
+
 def _filesystem(folder: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(folder)
 
@@ -140,7 +147,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_path: str, end_i
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer_path)
+        encoder = shared_encoder(tokenizer_path)
         fs, root = _filesystem(folder)
         shard = TaskContext.get().partitionId()
         name, offset, out = f"{shard:06d}-{uuid.uuid4().hex}.records", 0, None
