@@ -199,6 +199,15 @@ def _apart(tiles: DataFrame, components: DataFrame, similarity: float) -> DataFr
     return met.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
 
 
+def _different_sets(docs: DataFrame, of_first: DataFrame, words: int) -> DataFrame:
+    """``id, n, elements, bits`` of the first document of each set."""
+    firsts = of_first.where("id = first").groupBy("id").count()
+    chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
+        firsts.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    sets = ngram_sets(chosen, words).select("id", "n", "elements", "bits")
+    return sets if firsts.where("count > 1").isEmpty() else sets.dropDuplicates(["id"])
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.75) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each document.
 
@@ -210,12 +219,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.75) -
     are linked with nothing, as are rows without an id. Rows with equal ids are
     all kept and share a component.
     """
-    sets = written(ngram_sets(docs, words), "ngram-sets")
+    sets = written(ngram_sets(docs, words).select("id", "n", "mark"), "set-sizes")
     full = sets.where("n > 0 and id is not null")
     copies = full.groupBy("n", "mark").agg(F.min("id").alias("first"))
     of_first = written(full.select("id", "n", "mark").join(copies, ["n", "mark"]).select("id", "first"), "first-copies")
-    one = full.join(of_first.where("id = first").select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-    one = written(one.select("id", "n", "elements", "bits"), "different-sets")
+    one = written(_different_sets(docs, of_first, words), "different-sets")
 
     met = written(tiles(one, frequent_elements(docs, words), similarity), "tiles")
     pivot = met.groupBy("tile").agg(F.min_by(F.struct("id", "n", "rank"), F.xxhash64("id")).alias("p"))
