@@ -58,8 +58,12 @@ def _pairs(hashes: Column) -> Column:
 
 
 def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int) -> list[float]:
-    """Per bucket the log of its share in trusted documents over its share in all, both smoothed."""
-    rows = hashed_words(docs).join(trusted.select("doc_id", F.lit(1).alias("trusted")), "doc_id", "left")
+    """Per bucket the log of its share in trusted documents over its share in all, both smoothed.
+
+    ``trusted`` has different ids, few enough to be sent to every task.
+    """
+    marks = F.broadcast(trusted.select("doc_id", F.lit(1).alias("trusted")))
+    rows = hashed_words(docs).join(marks, "doc_id", "left")
     grams = rows.select(F.explode(F.concat("hashes", _pairs(F.col("hashes")))).alias("gram"), "trusted")
     counts = {r["bucket"]: r for r in grams.groupBy(F.pmod("gram", F.lit(buckets)).alias("bucket")).agg(
         F.count("*").alias("raw"), F.count("trusted").alias("target")).collect()}
@@ -75,20 +79,23 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int) -> list[fl
     return [weight(b) for b in range(buckets)]
 
 
-def quality_report(docs: DataFrame, labels: DataFrame, buckets: int = 16_384, trusted_loss: float = 0.001) -> DataFrame:
+def quality_report(docs: DataFrame, labels: DataFrame, buckets: int = 16_384, trusted_loss: float = 0.001,
+                   max_trusted: int = 20_000) -> DataFrame:
     """Counts, base verdict, score and verdict of each document.
 
     ``docs`` needs ``doc_id, text``; ``labels`` needs ``doc_id, quality``, where 1
     marks trusted documents; other columns are ignored. ``base_failed`` is true
     for fewer than 50 words or when over half of the words stand in repeated
-    three-word windows. Half of the trusted documents teach what good text looks
-    like; the others, which the weights have not seen, set the level: a document
-    is kept if it scores at least what all but ``trusted_loss`` of them do. Null
+    three-word windows. Half of the trusted documents, about ``max_trusted`` at most
+    and drawn by a hash of their id, teach what good text looks like; the others, which the weights have not seen, set the level: a document
+    is kept if it scores at least what all but ``trusted_loss`` of them do, or is
+    within four standard deviations of their mean (a few documents show no tail). Null
     and empty texts have no words and fail; repeated rows are judged alike and
     all kept; without trusted documents only the base verdict counts.
     """
     trusted = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    teaches = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
+    share = min(0.5, max_trusted / max(1, trusted.count()))
+    teaches = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))
     weights = F.from_json(F.lit(json.dumps(bucket_weights(docs, trusted.where(teaches), buckets))), "array<double>")
     text, h = F.col("text"), F.col("hashes")
     lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(_WORD))
@@ -105,7 +112,8 @@ def quality_report(docs: DataFrame, labels: DataFrame, buckets: int = 16_384, tr
         F.round((total(h) + total(_pairs(h))) / F.greatest(2 * F.size(h) - 1, F.lit(1)), 4).alias("score"))
     rows = written(rows.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))),
                    "quality-scores")
-    level = rows.where("not base_failed").join(trusted.where(~teaches), "doc_id").agg(F.percentile("score", F.lit(trusted_loss))).first()[0]
+    unseen = rows.where("not base_failed").join(trusted.where(~teaches), "doc_id")
+    level = unseen.agg(F.least(F.percentile("score", F.lit(trusted_loss)), F.round(F.avg("score") - 4 * F.stddev_pop("score"), 4))).first()[0]
     good = F.col("score") >= F.lit(level if level is not None else -math.inf)
     return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                        (~F.col("base_failed") & good).alias("kept"), "score")
