@@ -8,8 +8,9 @@ intersecting the sorted sets. Elements that stand in many documents come last
 in the order, which keeps tiles small.
 
 Similar documents are linked, and only links that join separate groups are
-looked for: tiles first compare with one pivot each, and then only documents that
-are still apart. So thousands of near copies cost about one comparison each.
+looked for: tiles first compare with one pivot each, large ones then with a few
+more, and at last all documents that are still apart. So thousands of near copies
+cost a few comparisons each.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from candlewick.llm.storage import written
 from candlewick.llm.words import WHITE_SPACE, hashed_ngrams, hashed_words, text_blocks
 
 _WIDTH = 5  # bytes kept of each element's hash
+_PIVOTS = (range(1), range(1, 9))  # salts that draw the pivots of each round
 
 
 def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -186,9 +188,32 @@ def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return both(near, ("elements", "set")).mapInArrow(intersect, "a long, b long")
 
 
+def _named(tiles: DataFrame, components: DataFrame | None) -> DataFrame:
+    """``tiles`` with each document's component, which is its own id as long as it has no links."""
+    if components is None:
+        return tiles.withColumn("component", F.col("id"))
+    return tiles.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+
+def _with_pivots(tiles: DataFrame, components: DataFrame | None, similarity: float, salts: range) -> DataFrame:
+    """Pairs of a document and a pivot of its tile that could be similar and are in different components.
+
+    Each salt draws one pivot in every tile, by a hash, so that tiles of the same
+    documents mostly draw the same ones. Tiles with no more documents than
+    twice the pivots are left out if there are several: all their pairs cost as little.
+    """
+    named = _named(tiles, components)
+    drawn = [F.min_by(F.struct("id", "n", "rank", "component"), F.xxhash64("id", F.lit(salt))) for salt in salts]
+    pivots = named.groupBy("tile").agg(F.array_distinct(F.array(*drawn)).alias("pivots"), F.count("*").alias("size"))
+    pivots = pivots.where(F.col("size") > (2 * len(salts) if len(salts) > 1 else 1)).select("tile", F.explode("pivots").alias("p"))
+    pivots = pivots.select("tile", *(F.col(f"p.{c}").alias(f"other_{c}") for c in ("id", "n", "rank", "component")))
+    met = named.join(pivots, "tile").where(F.expr(f"component <> other_component and {_fits(similarity)}"))
+    return met.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
+
+
 def _apart(tiles: DataFrame, components: DataFrame, similarity: float) -> DataFrame:
     """Pairs that meet in a tile, could be similar, and are in different components."""
-    named = tiles.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    named = _named(tiles, components)
     parts = named.groupBy("tile", "component").count().groupBy("tile").agg(
         F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
     named = named.join(parts.select("tile", F.col("main.component").alias("main")), "tile")
@@ -226,13 +251,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.75) -
     one = written(_different_sets(docs, of_first, words), "different-sets")
 
     met = written(tiles(one, frequent_elements(docs, words), similarity), "tiles")
-    pivot = met.groupBy("tile").agg(F.min_by(F.struct("id", "n", "rank"), F.xxhash64("id")).alias("p"))
-    first = met.join(pivot, "tile").select("id", "n", "rank", F.col("p.id").alias("other_id"), F.col("p.n").alias("other_n"),
-                                           F.col("p.rank").alias("other_rank")).where(F.expr(f"id <> other_id and {_fits(similarity)}"))
-    first = first.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
-    links = written(verified(first, one, similarity), "links")
-    more = written(verified(_apart(met, connected_components(links), similarity), one, similarity), "links")
+    links, components = None, None
+    for salts in _PIVOTS:
+        found = written(verified(_with_pivots(met, components, similarity, salts), one, similarity), "links")
+        links = found if links is None else links.union(found)
+        components = connected_components(links)
+    links = links.union(written(verified(_apart(met, components, similarity), one, similarity), "links"))
     copies = of_first.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
-    groups = connected_components(links.union(more).union(copies))
+    groups = connected_components(links.union(copies))
     return sets.select("id", "n").join(groups, "id", "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
