@@ -27,7 +27,7 @@ from candlewick.llm.storage import written
 from candlewick.llm.words import WHITE_SPACE, hashed_ngrams, hashed_words, text_blocks
 
 _WIDTH = 5  # bytes kept of each element's hash
-_PIVOTS = (range(1), range(1, 9))  # salts that draw the pivots of each round
+_PIVOTS = (range(1), range(1, 9), range(9, 33))  # salts that draw the pivots of each round
 
 
 def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
