@@ -116,3 +116,24 @@ def trade_frame(bars: DataFrame, votes: DataFrame, keys: Sequence[str] = SERIES_
     """Clean bars that have an ensemble vote, with ``pred``, ``pred_proba`` and ``signal``."""
     v = votes.withColumnRenamed("bar_time", "ts").select(*keys, "ts", "pred_proba", "pred", "signal")
     return bars.join(v, [*keys, "ts"], "inner")
+
+
+def confidence_calibration(scores: DataFrame, bars: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """How often the next bar closes higher, per member, timeframe and tenth of predicted probability.
+
+    Judges each member's first score of a bar and, as model 'ensemble', their
+    live blend. Missing values and those outside [0, 1] are left out, as are
+    scores of bars without a next one. Gaps between bars are not filled.
+    """
+    firsts = first_scores(scores).where("proba is not null")
+    blend = live_vote(firsts, keys=keys).select(*keys, "bar_time", F.lit("ensemble").alias("model"), F.col("pred_proba").alias("proba"))
+    judged = firsts.select(*blend.columns).unionByName(blend).where("proba between 0 and 1")
+    following = F.lead("close").over(Window.partitionBy(*keys).orderBy("ts"))
+    outcome = bars.select(*keys, F.col("ts").alias("bar_time"), "close", following.alias("next_close")).where("next_close is not null")
+    bucket = F.least(F.floor(10 * F.round("proba", 9)), F.lit(9)).cast("int")
+    return judged.join(outcome, [*keys, "bar_time"]).groupBy("model", "timeframe", bucket.alias("bucket")).agg(
+        F.count("*").alias("scores"),
+        F.avg("proba").alias("mean_proba"),
+        F.avg((F.col("next_close") > F.col("close")).cast("int")).alias("rise_rate"),
+        F.avg(F.col("next_close") / F.col("close") - 1).alias("mean_return"),
+    )

@@ -303,3 +303,23 @@ def max_drawdown(equity: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFr
         F.col("w.date").alias("trough_date"),
         F.col("w._dd").alias("max_drawdown_pct"),
     )
+
+
+def symbol_correlations(bars: DataFrame, hours: int = 4) -> DataFrame:
+    """Pearson correlation of the one-bar returns of every two symbols, over the times at which both have one.
+
+    ``bars`` holds one bar per symbol and ``ts``, ``hours`` long. A bar after a gap
+    has no return. Symbols meet by time, so work spreads over the times and is
+    summed up before the shuffle; the result has a row for each pair with two
+    or more common times, with a missing correlation if one of them never moved.
+    """
+    w = Window.partitionBy("symbol").orderBy("ts")
+    follows = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(w)) == hours * 3_600_000_000
+    returns = bars.select("symbol", "ts", F.when(follows, F.col("close") / F.lag("close").over(w) - 1).alias("x")).where("x is not null")
+    a = returns.select("ts", F.col("symbol").alias("symbol_a"), "x")
+    b = returns.select("ts", F.col("symbol").alias("symbol_b"), F.col("x").alias("y"))
+    moved = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    return a.join(b, "ts").where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b").agg(
+        F.count("*").alias("bars"),
+        F.when(moved, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("x", "y")))).alias("correlation"),
+    ).where("bars >= 2")

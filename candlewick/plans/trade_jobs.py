@@ -13,6 +13,7 @@ from candlewick.operators import indicators as ind
 from candlewick.operators import labels
 from candlewick.operators import reports as rep
 from candlewick.operators import trades as tr
+from candlewick.operators.bars import timeframe_rollup
 from candlewick.operators.metrics import classification_metrics as _metrics
 from candlewick.operators.metrics import cv_summary as _cv
 from candlewick.operators.recursive import recursive_indicators
@@ -213,3 +214,15 @@ def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest peak-to-trough fall of each series' backtest equity, in percent."""
     return rep.max_drawdown(tr.equity_curve(_frame(spark, data_dir)))
+
+
+def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often prices really rise at each level of predicted probability, per ensemble member and for the live blend."""
+    return ens.confidence_calibration(read_table(spark, data_dir, "model_scores"), load_ohlcv(spark, data_dir))
+
+
+def symbol_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the four-hour returns of every two symbols move together."""
+    bars = load_ohlcv(spark, data_dir)
+    rolled = timeframe_rollup(bars).where("timeframe = '4h'").select("symbol", "ts", "close")
+    return rep.symbol_correlations(rolled.unionByName(bars.where("timeframe = '4h'").select("symbol", "ts", "close")))
