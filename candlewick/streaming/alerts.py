@@ -16,15 +16,30 @@ def _details(**cols) -> F.Column:
     return F.create_map(*[x for k, v in cols.items() for x in (F.lit(k), F.col(v).cast("string"))])
 
 
-def position_alerts(positions: DataFrame) -> DataFrame:
-    """One INFO row per entry and one per exit of closed positions."""
-    entries = positions.select(
+def open_entries(frame: DataFrame, positions: DataFrame, keys: Sequence[str] = SERIES_KEYS, confidence: float = 0.6,
+                 amount: float = 10.0, fee: float = 0.002) -> DataFrame:
+    """The entry of each series' position that is still open: its first confident buy after its last exit."""
+    last = positions.groupBy(*keys).agg(F.max("exit_date").alias("last_exit"))
+    buys = frame.where((F.col("signal") == "buy") & (F.col("pred_proba") >= confidence))
+    free = buys.join(last, list(keys), "left").where("last_exit is null or ts > last_exit")
+    return free.groupBy(*keys).agg(
+        F.min("ts").alias("entry_date"), F.min_by("close", "ts").alias("entry_price"),
+        (F.lit(amount * (1 - fee)) / F.min_by("close", "ts")).alias("qty"), F.min_by("pred_proba", "ts").alias("entry_confidence"))
+
+
+def entry_alerts(entries: DataFrame) -> DataFrame:
+    """One INFO row per entry."""
+    return entries.select(
         F.lit("INFO").alias("level"), F.lit("entry").alias("event"), "symbol", "timeframe",
         F.col("entry_date").alias("ts"),
         F.format_string("BUY %s %s at %.6f (confidence %.2f)", "symbol", "timeframe", "entry_price",
                         "entry_confidence").alias("message"),
         _details(price="entry_price", qty="qty", confidence="entry_confidence").alias("details"),
     )
+
+
+def position_alerts(positions: DataFrame) -> DataFrame:
+    """One INFO row per entry and one per exit of closed positions."""
     exits = positions.select(
         F.lit("INFO").alias("level"), F.lit("exit").alias("event"), "symbol", "timeframe",
         F.col("exit_date").alias("ts"),
@@ -32,7 +47,7 @@ def position_alerts(positions: DataFrame) -> DataFrame:
                         "exit_reason", "pnl", "pnl_pct").alias("message"),
         _details(price="exit_price", reason="exit_reason", pnl="pnl", pnl_pct="pnl_pct").alias("details"),
     )
-    return entries.unionByName(exits)
+    return entry_alerts(positions).unionByName(exits)
 
 
 def summary_alerts(summaries: DataFrame) -> DataFrame:
@@ -58,8 +73,11 @@ def prediction_alerts(frame: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> Da
 
 def alerts(positions: DataFrame, summaries: DataFrame, frame: DataFrame | None = None,
            debug: bool = True) -> DataFrame:
-    """All alert rows; DEBUG prediction rows only when ``debug``."""
+    """All alert rows. With the scored bars in ``frame``, entries of positions that are
+    still open are announced too, and each prediction as a DEBUG row when ``debug``."""
     out = position_alerts(positions).unionByName(summary_alerts(summaries))
-    if debug and frame is not None:
-        out = out.unionByName(prediction_alerts(frame))
+    if frame is not None:
+        out = out.unionByName(entry_alerts(open_entries(frame, positions)))
+        if debug:
+            out = out.unionByName(prediction_alerts(frame))
     return out.select(*ALERT_COLUMNS)
