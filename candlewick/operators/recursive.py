@@ -2,13 +2,12 @@
 
 A window function cannot read its own previous output, so these columns are
 computed in one ordered pass per series: ``groupBy(series keys).applyInPandas``
-hands each series to :func:`recursive_kernel` as a pandas frame, which sorts it
-by time and runs every requested recurrence in a single loop over the rows.
-The recurrences are plain Python float loops over one series; the kernel keeps
-all the input columns, so a plan of windows followed by this pass shuffles the
-bars only once.
+hands each series to :func:`compute_series` as a pandas frame, which sorts it
+by time. All means are exponentially weighted pandas means over whole columns;
+only the parabolic SAR loops over the rows. The pass keeps all the input
+columns, so a plan of windows followed by it shuffles the bars only once.
 
-NULL (NaN inside the kernel) follows the rules documented per indicator.
+NULL (NaN inside the pass) follows the rules documented per indicator.
 """
 
 from __future__ import annotations
@@ -26,142 +25,90 @@ from candlewick import SERIES_KEYS
 NAN = float("nan")
 
 
-def ema(x: Sequence[float], alpha: float, min_count: int) -> list[float]:
+def ema(x: Sequence[float], alpha: float, min_count: int) -> np.ndarray:
     """y = (1-alpha)*y_prev + alpha*x, seeded with the first non-NaN x.
 
     A NaN input leaves y unchanged and yields NaN on that row; the output is
     NaN until ``min_count`` non-NaN inputs have been seen.
     """
-    out = []
-    y = None
-    seen = 0
-    keep = 1.0 - alpha
-    for v in x:
-        if v != v:
-            out.append(NAN)
-            continue
-        seen += 1
-        y = v if y is None else keep * y + alpha * v
-        out.append(y if seen >= min_count else NAN)
-    return out
+    s = pd.Series(np.asarray(x, dtype="float64"))
+    mean = s.ewm(alpha=alpha, adjust=False, ignore_na=True, min_periods=min_count).mean()
+    return mean.where(s.notna()).to_numpy()
 
 
-def ema_n(x: Sequence[float], n: int) -> list[float]:
+def ema_n(x: Sequence[float], n: int) -> np.ndarray:
     """EMA with alpha = 2/(n+1), defined once ``n`` inputs have been seen."""
     return ema(x, 2.0 / (n + 1), n)
 
 
-def wilder_mean(x: Sequence[float], n: int) -> list[float]:
+def wilder_mean(x: Sequence[float], n: int) -> np.ndarray:
     """y = (1-1/n)*y_prev + x/n, seeded with the first value."""
-    out = []
-    y = None
-    keep = 1.0 - 1.0 / n
-    for v in x:
-        y = v if y is None else keep * y + v / n
-        out.append(y)
-    return out
+    return ema(x, 1.0 / n, 1)
 
 
-def rsi(close: Sequence[float], n: int) -> list[float]:
-    """Relative strength index with Wilder means; 100 when the loss mean is 0."""
-    gains, losses = [0.0], [0.0]
-    for a, b in zip(close[:-1], close[1:]):
-        d = b - a
-        gains.append(d if d > 0 else 0.0)
-        losses.append(-d if d < 0 else 0.0)
-    up, down = wilder_mean(gains, n), wilder_mean(losses, n)
-    out = []
-    for i, (u, d) in enumerate(zip(up, down)):
-        if i < n - 1:
-            out.append(NAN)
-        elif d == 0:
-            out.append(100.0)
-        else:
-            out.append(100.0 - 100.0 / (1.0 + u / d))
-    return out
+def _wilder_from_mean(x: np.ndarray, n: int) -> np.ndarray:
+    """Wilder mean from the n-th value on, seeded with the mean of the first n; NaN from the first NaN on."""
+    x = np.concatenate(([x[:n].mean()], x[n:]))
+    return np.where(np.logical_or.accumulate(np.isnan(x)), NAN, wilder_mean(x, n))
 
 
-def _div(a: float, b: float) -> float:
-    if b == 0 or a != a or b != b:
-        return NAN
-    return a / b
+def _div(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """a / b, NaN where b is 0."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return np.where(b == 0, NAN, a / b)
 
 
-def true_range(high, low, close) -> list[float]:
-    """max(H-L, |H-C[1]|, |L-C[1]|); H-L on the first row."""
-    out = []
-    for i in range(len(close)):
-        if i == 0:
-            out.append(high[0] - low[0])
-        else:
-            pc = close[i - 1]
-            out.append(max(high[i] - low[i], abs(high[i] - pc), abs(low[i] - pc)))
-    return out
+def _diff(x: np.ndarray) -> np.ndarray:
+    return np.diff(x, prepend=NAN)
 
 
-def atr(high, low, close, n: int = 14) -> tuple[list[float], list[float]]:
-    """Average true range (0 before row n-1, then Wilder) and it as percent of close."""
-    tr = true_range(high, low, close)
-    vals = []
-    prev = None
-    for i, x in enumerate(tr):
-        if i < n - 1:
-            vals.append(0.0)
-        elif i == n - 1:
-            prev = sum(tr[:n]) / n
-            vals.append(prev)
-        else:
-            prev = (prev * (n - 1) + x) / n
-            vals.append(prev)
-    pct = [0.0 if a == 0 else 100.0 * _div(a, c) for a, c in zip(vals, close)]
-    return vals, pct
-
+def rsi(close: np.ndarray, n: int) -> np.ndarray:
+    """Relative strength index with Wilder means; 100 when the loss mean is 0."""
+    change = _diff(close)
+    up = wilder_mean(np.where(change > 0, change, 0.0), n)
+    down = wilder_mean(np.where(change < 0, -change, 0.0), n)
+    out = np.where(down == 0, 100.0, 100.0 - 100.0 / (1.0 + _div(up, down)))
+    out[:n - 1] = NAN
+    return out
 
-def adx(high, low, close, n: int = 14) -> tuple[list[float], list[float], list[float]]:
-    """Average directional index and the +/- directional lines (Wilder sums)."""
-    size = len(close)
-    tr, pdm, ndm = [NAN], [NAN], [NAN]
-    for i in range(1, size):
-        pc = close[i - 1]
-        tr.append(max(high[i], pc) - min(low[i], pc))
-        up = high[i] - high[i - 1]
-        down = low[i - 1] - low[i]
-        pdm.append(up if (up > down and up > 0) else 0.0)
-        ndm.append(down if (down > up and down > 0) else 0.0)
-    pos_l, neg_l, dx = [NAN] * size, [NAN] * size, [NAN] * size
-    s_tr = s_p = s_n = None
-    for i in range(n, size):
-        if i == n:
-            s_tr, s_p, s_n = sum(tr[1:n + 1]), sum(pdm[1:n + 1]), sum(ndm[1:n + 1])
-        else:
-            s_tr = s_tr - s_tr / n + tr[i]
-            s_p = s_p - s_p / n + pdm[i]
-            s_n = s_n - s_n / n + ndm[i]
-        p = 100.0 * _div(s_p, s_tr)
-        q = 100.0 * _div(s_n, s_tr)
-        pos_l[i], neg_l[i] = p, q
-        dx[i] = 100.0 * _div(abs(p - q), p + q)
-    adx_pos = [0.0 if i <= n else pos_l[i] for i in range(size)]
-    adx_neg = [0.0 if i <= n else neg_l[i] for i in range(size)]
-    out = []
-    prev = None
-    first = 2 * n - 1
-    for i in range(size):
-        if i < first:
-            out.append(0.0)
-        elif i == first:
-            prev = sum(dx[n:first + 1]) / n
-            out.append(prev)
-        else:
-            prev = (prev * (n - 1) + dx[i]) / n
-            out.append(prev)
-    return out, adx_pos, adx_neg
 
+def atr(high: np.ndarray, low: np.ndarray, close: np.ndarray, n: int = 14) -> tuple[np.ndarray, np.ndarray]:
+    """Average true range (0 before row n-1, then Wilder) and it as percent of close.
 
-def psar(high, low, close, step: float = 0.02, max_step: float = 0.2) -> list[float]:
+    The true range is max(H-L, |H-C[1]|, |L-C[1]|), and H-L on the first row.
+    """
+    before = np.concatenate((close[:1], close[:-1]))
+    ranges = np.maximum(high - low, np.maximum(np.abs(high - before), np.abs(low - before)))
+    ranges[:1] = high[:1] - low[:1]
+    out = np.zeros(len(close))
+    if len(close) >= n:
+        out[n - 1:] = _wilder_from_mean(ranges, n)
+    return out, np.where(out == 0, 0.0, 100.0 * _div(out, close))
+
+
+def adx(high: np.ndarray, low: np.ndarray, close: np.ndarray,
+        n: int = 14) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Average directional index and the +/- directional lines; all 0 while warming up."""
+    size = len(close)
+    out, plus_line, minus_line = np.zeros(size), np.zeros(size), np.zeros(size)
+    if size > n:
+        ranges = np.maximum(high[1:], close[:-1]) - np.minimum(low[1:], close[:-1])
+        up, down = np.diff(high), -np.diff(low)
+        rises = np.where((up > down) & (up > 0), up, 0.0)
+        falls = np.where((down > up) & (down > 0), down, 0.0)
+        width, plus, minus = (_wilder_from_mean(x, n) for x in (ranges, rises, falls))
+        plus, minus = 100.0 * _div(plus, width), 100.0 * _div(minus, width)
+        plus_line[n + 1:], minus_line[n + 1:] = plus[1:], minus[1:]
+        if size >= 2 * n:
+            out[2 * n - 1:] = _wilder_from_mean(100.0 * _div(np.abs(plus - minus), plus + minus), n)
+    return out, plus_line, minus_line
+
+
+def psar(high: np.ndarray, low: np.ndarray, close: np.ndarray, step: float = 0.02, max_step: float = 0.2) -> list[float]:
     """Parabolic stop-and-reverse, starting in an uptrend."""
+    high, low, close = high.tolist(), low.tolist(), close.tolist()
     size = len(close)
-    out = list(close[:2])
+    out = close[:2]
     if size <= 2:
         return out[:size]
     up = True
@@ -197,14 +144,6 @@ def psar(high, low, close, step: float = 0.02, max_step: float = 0.2) -> list[fl
     return out
 
 
-def _diff(x: Sequence[float]) -> list[float]:
-    return [NAN] + [b - a for a, b in zip(x[:-1], x[1:])]
-
-
-def _ratio_change(x: Sequence[float]) -> list[float]:
-    return [NAN] + [100.0 * (_div(b, a) - 1.0) for a, b in zip(x[:-1], x[1:])]
-
-
 # Output columns each per-series group produces.
 GROUPS: dict[str, tuple[str, ...]] = {
     "rsi": ("rsi_14", "rsi_7", "rsi_21"),
@@ -230,38 +169,32 @@ REGIME_WINDOW = 30
 TREND_LEVEL = 25.0
 
 
-def _compute(group: str, h, l, c, v) -> dict[str, list[float]]:
+def _compute(group: str, h: np.ndarray, l: np.ndarray, c: np.ndarray, v: np.ndarray) -> dict[str, Sequence[float]]:
     if group == "rsi":
         return {f"rsi_{n}": rsi(c, n) for n in (14, 7, 21)}
     if group == "ema":
         return {f"ema_{n}": ema_n(c, n) for n in (10, 20, 50)}
     if group == "macd":
-        fast, slow = ema_n(c, 12), ema_n(c, 26)
-        line = [a - b for a, b in zip(fast, slow)]
+        line = ema_n(c, 12) - ema_n(c, 26)
         sig = ema_n(line, 9)
-        return {"macd": line, "macd_signal": sig, "macd_diff": [a - b for a, b in zip(line, sig)]}
+        return {"macd": line, "macd_signal": sig, "macd_diff": line - sig}
     if group == "ppo":
         fast, slow = ema_n(c, 12), ema_n(c, 26)
-        return {"ppo": [100.0 * _div(a - b, b) for a, b in zip(fast, slow)]}
+        return {"ppo": 100.0 * _div(fast - slow, slow)}
     if group == "tsi":
         d = _diff(c)
-        num = ema_n(ema_n(d, 25), 13)
-        den = ema_n(ema_n([abs(x) for x in d], 25), 13)
-        return {"tsi": [100.0 * _div(a, b) for a, b in zip(num, den)]}
+        return {"tsi": 100.0 * _div(ema_n(ema_n(d, 25), 13), ema_n(ema_n(np.abs(d), 25), 13))}
     if group == "trix":
         e3 = ema_n(ema_n(ema_n(c, 14), 14), 14)
-        return {"trix": _ratio_change(e3)}
+        return {"trix": 100.0 * (_div(e3, np.concatenate(([NAN], e3[:-1]))) - 1.0)}
     if group == "adx":
-        a, p, q = adx(h, l, c)
-        return {"adx": a, "adx_pos": p, "adx_neg": q}
+        return dict(zip(GROUPS["adx"], adx(h, l, c)))
     if group == "atr":
-        a, p = atr(h, l, c)
-        return {"atr": a, "atr_pct": p}
+        return dict(zip(GROUPS["atr"], atr(h, l, c)))
     if group == "psar":
         return {"psar": psar(h, l, c)}
     if group == "force_index":
-        x = [NAN] + [(c[i] - c[i - 1]) * v[i] for i in range(1, len(c))]
-        return {"fi": ema_n(x, 13)}
+        return {"fi": ema_n(_diff(c) * v, 13)}
     raise ValueError(f"unknown recursive indicator {group!r}")
 
 
@@ -282,12 +215,8 @@ def higher_timeframe_columns(ts_us: np.ndarray, h, l, c, base_seconds: int | Non
         starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
         ends = np.r_[starts[1:], len(bucket)] - 1
         which = np.cumsum(np.r_[True, bucket[1:] != bucket[:-1]]) - 1
-        rh = np.maximum.reduceat(high, starts).tolist()
-        rl = np.minimum.reduceat(low, starts).tolist()
-        rc = close[ends].tolist()
-        rsi14 = np.asarray(rsi(rc, 14))
-        line = np.asarray(ema_n(rc, 12)) - np.asarray(ema_n(rc, 26))
-        a = np.asarray(adx(rh, rl, rc)[0])
+        rh, rl, rc = np.maximum.reduceat(high, starts), np.minimum.reduceat(low, starts), close[ends]
+        rsi14, line, a = rsi(rc, 14), ema_n(rc, 12) - ema_n(rc, 26), adx(rh, rl, rc)[0]
         pick = which
         if base_seconds is not None:
             closes_bucket = ts_us + base_seconds * 1_000_000 >= bucket + secs * 1_000_000
@@ -322,10 +251,8 @@ def regime_columns(atr_pct: np.ndarray, adx_v: np.ndarray, bb_width: np.ndarray,
 def compute_series(pdf: pd.DataFrame, groups: Iterable[str]) -> pd.DataFrame:
     """Adds the columns of ``groups`` to one series (any row order)."""
     pdf = pdf.sort_values("ts", kind="stable").reset_index(drop=True)
-    h = pdf["high"].astype("float64").tolist()
-    l = pdf["low"].astype("float64").tolist()
-    c = pdf["close"].astype("float64").tolist()
-    v = pdf["volume"].astype("float64").tolist() if "volume" in pdf else [NAN] * len(c)
+    h, l, c = (pdf[name].to_numpy("float64") for name in ("high", "low", "close"))
+    v = pdf["volume"].to_numpy("float64", na_value=NAN) if "volume" in pdf else np.full(len(c), NAN)
     for g in groups:
         if g == "regimes":
             values = regime_columns(pdf["atr_pct"].to_numpy("float64"), pdf["adx"].to_numpy("float64"),
@@ -343,8 +270,7 @@ def compute_series(pdf: pd.DataFrame, groups: Iterable[str]) -> pd.DataFrame:
             values = _compute(g, h, l, c, v)
         for name, vals in values.items():
             arr = np.asarray(vals, dtype="float64")
-            arr[~np.isfinite(arr)] = np.nan
-            pdf[name] = arr
+            pdf[name] = np.where(np.isfinite(arr), arr, np.nan)
     return pdf
 
 

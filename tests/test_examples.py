@@ -31,7 +31,7 @@ def test_sma_and_ema_on_short_closes(spark):
     df = ind.sma(_bars(spark, [(c, c, c, c) for c in (1, 2, 3, 4)]), periods=(3,))
     assert _col(df, "sma_3") == [None, None, 2.0, 3.0]
     got = ema_n([1.0, 2.0, 3.0, 4.0], 3)
-    assert math.isnan(got[0]) and math.isnan(got[1]) and got[2:] == [2.25, 3.125]
+    assert math.isnan(got[0]) and math.isnan(got[1]) and got[2:].tolist() == [2.25, 3.125]
 
 
 def test_obv_signs_volume_by_close_direction(spark):
