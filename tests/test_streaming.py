@@ -9,9 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from candlewick.operators.features import bar_features
+from candlewick.sources.klines import clean_bars
 from candlewick.sources.tables import SCHEMAS
 from candlewick.streaming import bars as sbars
 from candlewick.streaming import dedup as sdedup
+from candlewick.streaming import features as sfeat
 from candlewick.streaming import signals as ssig
 from candlewick.streaming.batch_table import BatchTable
 from candlewick.streaming.positions import live_positions
@@ -97,15 +100,42 @@ def test_live_signals_equal_batch_across_files(spark, small, tmp_path):
     staged.mkdir()
     for f in _split(spark, os.path.join(small, "model_scores.parquet"), ["scored_at"], 4, str(tmp_path)):
         os.rename(f, staged / os.path.basename(f))
-    firsts, signals = BatchTable(str(tmp_path / "f")), BatchTable(str(tmp_path / "s"))
+    updates = BatchTable(str(tmp_path / "s"))
     stream = spark.readStream.schema(SCHEMAS["model_scores"]).option("maxFilesPerTrigger", 1).parquet(str(staged))
-    _run(stream.writeStream.foreachBatch(lambda df, i: ssig.signals_batch(spark, df, i, firsts, signals)),
-         str(tmp_path / "ckpt"))
-    got = ssig.current_signals(spark, signals).toPandas()
+    _run(ssig.live_signals(stream).writeStream.outputMode("update").foreachBatch(
+        lambda df, i: updates.write(spark, i, df)), str(tmp_path / "ckpt"))
+    got = ssig.current_signals(spark, updates).toPandas()
     want = duck(small).sql(oracle_queries()["stream_ensemble_signals"]).df()
     assert compare(got, want) == []
 
 
+def test_streamed_features_equal_batch_across_files_and_restart(spark, small, tmp_path):
+    staged = tmp_path / "in"
+    staged.mkdir()
+    files = _split(spark, os.path.join(small, "klines.parquet"), ["fetched_at"], 3, str(tmp_path))
+    store, out = BatchTable(str(tmp_path / "klines")), BatchTable(str(tmp_path / "features"))
+    for batch in (files[:2], files[2:]):
+        for f in batch:
+            os.rename(f, staged / os.path.basename(f))
+        stream = spark.readStream.schema(SCHEMAS["klines"]).option("maxFilesPerTrigger", 1).parquet(str(staged))
+        _run(stream.writeStream.foreachBatch(lambda df, i: sfeat.refresh_features(spark, df, i, store, out)),
+             str(tmp_path / "ckpt"))
+    names = ["symbol", "timeframe", "ts", "close", "rsi_14", "macd", "sma_50", "obv", "adx", "trend_regime"]
+    bars = clean_bars(spark.read.schema(SCHEMAS["klines"]).parquet(str(staged))).select(*sfeat.COLUMNS)
+    want = bar_features(bars).select(*names).toPandas()
+    assert compare(sfeat.current_features(spark, store, out).select(*names).toPandas(), want) == []
+
+
+def test_unreadable_batch_is_an_error(spark, tmp_path):
+    table = BatchTable(str(tmp_path / "t"))
+    assert table.read(spark) is None
+    table.write(spark, 0, spark.range(5))
+    for path in (tmp_path / "t" / "_commits").glob("*.parquet"):
+        path.write_bytes(b"damaged for the test")
+    with pytest.raises(Exception):
+        table.read(spark).count()
+
+
 def test_live_positions_confidence_rule(spark, tmp_path):
     from datetime import datetime, timedelta
     t0 = datetime(2024, 1, 1)
