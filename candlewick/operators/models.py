@@ -124,6 +124,16 @@ def importances(model: PipelineModel, features: Sequence[str]) -> list[tuple[str
     return list(zip(features, (float(v) for v in vec)))
 
 
+def most_important(pairs: Sequence[tuple[str, float]], keep: int) -> list[tuple[str, float]]:
+    """The ``keep`` pairs of the greatest importance, best first; ties by name."""
+    return sorted(pairs, key=lambda p: (-p[1], p[0]))[:keep]
+
+
+def best_half(pairs: Sequence[tuple[str, float]]) -> list[tuple[str, float]]:
+    """The better half of the features by importance, at least three."""
+    return most_important(pairs, max(3, len(pairs) // 2))
+
+
 # ---------------------------------------------------------------- kernel member
 
 def random_fourier_features(df: DataFrame, features: Sequence[str], gamma: float, dims: int = 200,

@@ -6,7 +6,6 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,28 +76,31 @@ def sequence_classifier_direction(spark: SparkSession, data_dir: str) -> DataFra
     return M.sequence_scores(M.sequence_dataset(load_ohlcv(spark, data_dir)))
 
 
-def _forest(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, list[str]]:
+def _importances(spark: SparkSession, data_dir: str, folder: str | None) -> list[tuple[str, float]]:
+    """Importances stored with the newest bundle under ``folder``, or those of a forest fitted now."""
+    bundle = latest_bundle(spark, _bundle_root(spark, folder)) if folder else None
+    if bundle is not None:
+        return list(zip(bundle.features, bundle.importances))
     train = _dataset(spark, data_dir).filter(F.col("split") == "train")
-    return _fitted(lambda d: M.fit_member("rf", d, M.DIRECTION_FEATURES), train), M.DIRECTION_FEATURES
+    return M.importances(_fitted(lambda d: M.fit_member("rf", d, M.DIRECTION_FEATURES), train), M.DIRECTION_FEATURES)
 
 
-def _ranked(spark: SparkSession, pairs: list[tuple[str, float]], keep: int) -> DataFrame:
-    ordered = sorted(pairs, key=lambda p: (-p[1], p[0]))[:keep]
-    rows = [(i + 1, name, value) for i, (name, value) in enumerate(ordered)]
+def _ranked(spark: SparkSession, pairs: list[tuple[str, float]]) -> DataFrame:
+    rows = [(i + 1, name, value) for i, (name, value) in enumerate(pairs)]
     return spark.createDataFrame(rows, "rank int, feature string, importance double")
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15 most important features of the direction forest, ranked."""
-    model, names = _forest(spark, data_dir)
-    return _ranked(spark, M.importances(model, names), 15)
+def feature_importance(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The 15 most important features of the direction forest, ranked; of the one stored under ``folder`` if there is one."""
+    return _ranked(spark, M.most_important(_importances(spark, data_dir, folder), 15))
 
 
-def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best half of the features by forest importance (at least three), for retraining."""
-    model, names = _forest(spark, data_dir)
-    keep = max(3, len(names) // 2)
-    return _ranked(spark, M.importances(model, names), keep)
+def top_features(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The best half of the features by importance (at least three), for retraining.
+
+    Importances are those stored under ``folder``; without any, a forest is fitted.
+    """
+    return _ranked(spark, M.best_half(_importances(spark, data_dir, folder)))
 
 
 def _fit_all(jobs: list[tuple[str, str, DataFrame]], features: list[str]) -> dict:
@@ -224,14 +226,19 @@ def train_bundle(spark: SparkSession, data: DataFrame, root: str, features: list
 
 
 def model_training(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Labels bars, scales, cross-validates and fits the ensemble, then stores models,
-    scaler, feature order and importances under ``folder``. Returns the walk-forward fold metrics."""
+    """Labels bars, selects features, scales, cross-validates and fits the ensemble, then stores models,
+    scaler, feature order and importances under ``folder``. Returns the walk-forward fold metrics.
+
+    A forest on the first fold's training rows, which no fold tests on, ranks the
+    features; the best half is used."""
     data = _compact(_dataset(spark, data_dir)).persist()
-    features = list(M.DIRECTION_FEATURES)
+    first = walk_forward_folds(data.drop("split"), 5).filter("fold = 0 and role = 'train'")
+    ranking = M.importances(_fitted(lambda d: M.fit_member("rf", d, M.DIRECTION_FEATURES), first), M.DIRECTION_FEATURES)
+    features = [name for name, _ in M.best_half(ranking)]
     scaler, scaled = _bundle_inputs(data, features)
     final: dict = {}
     try:
-        metrics = cross_validate(data, extra_jobs=[(("final", m), m, scaled) for m in M.CLASSICAL_MEMBERS],
+        metrics = cross_validate(data, features=features, extra_jobs=[(("final", m), m, scaled) for m in M.CLASSICAL_MEMBERS],
                                  fitted=final)
         models = {m: final[("final", m)] for m in M.CLASSICAL_MEMBERS}
         imp = [v for _, v in M.importances(models["rf"], features)]

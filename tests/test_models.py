@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import models as M
 from candlewick.operators.labels import chrono_split
+from candlewick.plans import model_jobs
 from candlewick.sources.model_store import latest_bundle, save_bundle
 
 T0 = datetime(2024, 1, 1)
@@ -62,3 +63,12 @@ def test_bundle_round_trip(spark, tmp_path):
     joined = before.join(after, ["ts", "symbol"])
     assert joined.filter(F.abs(F.col("proba_rf") - F.col("p2")) > 1e-12).count() == 0
     assert loaded.features == M.DIRECTION_FEATURES
+
+
+def test_top_features_come_from_the_stored_importances(spark, tmp_path):
+    data = _dataset(spark, True, n=200)
+    names = ["rsi_7", "macd", "atr", "bb_pct", "return_2", "return_3", "close_to_low", "rsi_21"]
+    weights = [0.05, 0.3, 0.1, 0.2, 0.05, 0.15, 0.1, 0.05]
+    save_bundle(spark, str(tmp_path / "bundles"), {"rf": M.fit_member("rf", data, names)}, names, weights)
+    got = model_jobs.top_features(spark, "no tables needed", str(tmp_path)).orderBy("rank").collect()
+    assert [(r["rank"], r["feature"]) for r in got] == [(1, "macd"), (2, "bb_pct"), (3, "return_3"), (4, "atr")]
