@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick import SERIES_KEYS
-from candlewick.functions import running, safe_div
+from candlewick.functions import finite, running, safe_div
 from candlewick.operators.trades import DEFAULT, TradeParams
 
 INF = float("inf")
@@ -323,3 +323,46 @@ def symbol_correlations(bars: DataFrame, hours: int = 4) -> DataFrame:
         F.count("*").alias("bars"),
         F.when(moved, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("x", "y")))).alias("correlation"),
     ).where("bars >= 2")
+
+
+def backtest_gap(votes: DataFrame, live_votes: DataFrame, positions: DataFrame, live_positions: DataFrame,
+                 keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Per series of ``votes``: how often live signals differ from the backtest's, and how far the results are apart.
+
+    ``bars`` counts those that both have a vote for. A series without closed positions has zeros.
+    """
+    live = live_votes.select(*keys, "bar_time", F.col("signal").alias("live_signal"))
+    out = votes.join(live, [*keys, "bar_time"], "left").groupBy(*keys).agg(
+        F.count("live_signal").alias("bars"),
+        F.count_if(F.col("signal") != F.col("live_signal")).alias("differing_signals"))
+    for name, closed in (("backtest", positions), ("live", live_positions)):
+        results = closed.groupBy(*keys).agg(F.count("*").alias(f"{name}_trades"), F.count_if(F.col("pnl") > 0).alias(f"{name}_wins"),
+                                            F.sum("pnl").alias(f"{name}_pnl"))
+        out = out.join(results, list(keys), "left")
+    return out.fillna(0).withColumn("pnl_gap", F.col("live_pnl") - F.col("backtest_pnl"))
+
+
+def funding_coverage(entries: DataFrame, balances: DataFrame, markets: DataFrame, links: DataFrame,
+                     amount: float = 10.0) -> DataFrame:
+    """Per account, quote currency and day: live entries, and how many of them the balance of the moment could fund.
+
+    ``entries`` has ``symbol`` and ``moment``. An entry counts for each account
+    that trades its symbol then (``links``). A balance that is missing, negative
+    or not finite funds nothing; entries of one moment share the balance.
+    """
+    at_once = entries.groupBy("symbol", "moment").agg(F.count("*").alias("entries"))
+    trading = (F.col("enabled_at") <= F.col("moment")) & (F.col("disabled_at").isNull() | (F.col("disabled_at") > F.col("moment")))
+    due = at_once.join(links.select("account_id", "symbol", "enabled_at", "disabled_at"), "symbol").filter(trading)
+    due = due.select("account_id", "symbol", "moment", "entries").distinct()
+    quotes = markets.select("symbol", F.col("quote_asset").alias("asset")).distinct()
+    due = due.join(quotes, "symbol").groupBy("account_id", "asset", "moment").agg(F.sum("entries").alias("entries"))
+
+    free = F.when(finite(F.col("free")) & (F.col("free") >= 0), F.floor(F.col("free") / amount)).otherwise(0)
+    known = balances.select("account_id", "asset", F.col("ts").alias("moment"), "snapshot_id", free.cast("long").alias("capacity"))
+    # At one moment balances come first, so that an entry sees the newest of them.
+    timeline = known.unionByName(due, allowMissingColumns=True)
+    before = Window.partitionBy("account_id", "asset").orderBy("moment", F.col("entries").isNotNull(), "snapshot_id")
+    funded = F.least("entries", F.coalesce(F.last("capacity", ignorenulls=True).over(before), F.lit(0)))
+    return timeline.withColumn("funded", funded).filter("entries is not null").groupBy(
+        "account_id", "asset", F.to_date("moment").alias("day")).agg(
+        F.sum("entries").alias("entries"), F.sum("funded").alias("funded"))

@@ -68,6 +68,14 @@ MODEL_SCORES = T.StructType([
     T.StructField("scored_at", T.TimestampType()),
 ])
 
+ACCOUNT_SYMBOLS = T.StructType([
+    T.StructField("link_id", T.LongType()),
+    T.StructField("account_id", T.LongType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("enabled_at", T.TimestampType()),
+    T.StructField("disabled_at", T.TimestampType()),
+])
+
 BALANCES = T.StructType([
     T.StructField("snapshot_id", T.LongType()),
     T.StructField("account_id", T.LongType()),
@@ -108,6 +116,7 @@ SCHEMAS = {
     "klines": KLINES,
     "model_scores": MODEL_SCORES,
     "balances": BALANCES,
+    "account_symbols": ACCOUNT_SYMBOLS,
     "run_log": RUN_LOG,
 }
 
