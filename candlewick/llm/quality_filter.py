@@ -86,12 +86,13 @@ def quality_report(docs: DataFrame, labels: DataFrame, buckets: int = 16_384, tr
     ``docs`` needs ``doc_id, text``; ``labels`` needs ``doc_id, quality``, where 1
     marks trusted documents; other columns are ignored. ``base_failed`` is true
     for fewer than 50 words or when over half of the words stand in repeated
-    three-word windows. Half of the trusted documents, about ``max_trusted`` at most
-    and drawn by a hash of their id, teach what good text looks like; the others, which the weights have not seen, set the level: a document
-    is kept if it scores at least what all but ``trusted_loss`` of them do, or is
-    within four standard deviations of their mean (a few documents show no tail). Null
-    and empty texts have no words and fail; repeated rows are judged alike and
-    all kept; without trusted documents only the base verdict counts.
+    three-word windows. Half of the trusted documents, about ``max_trusted``
+    at most and drawn by a hash of their id, teach what good text looks like. The
+    others, which the weights have not seen, set the level: a document is kept if
+    it scores at least what all but ``trusted_loss`` of them do, or is within four
+    standard deviations of their mean (a few documents show no tail). Null and
+    empty texts have no words and fail; repeated rows are judged alike and all kept;
+    without trusted documents only the base verdict counts.
     """
     trusted = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
     share = min(0.5, max_trusted / max(1, trusted.count()))
