@@ -28,7 +28,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in fixed-size training sequences."""
-    return packing.pack_documents(packing.packing_input(read_corpus(spark, data_dir, "documents")))
+    return packing.pack_documents(packing.packing_input_with_near_copies(read_corpus(spark, data_dir, "documents")))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.llm.near_duplicates import near_duplicates
+
 PACK_SCHEMA = "doc_id long, part int, start long, length long, sequence string, position int"
 
 
@@ -117,3 +119,19 @@ def packing_input(docs: DataFrame) -> DataFrame:
     """Documents with their size in UTF-8 bytes and a cluster for texts that are equal but for case and spacing."""
     text = F.trim(F.regexp_replace(F.lower("text"), r"\s+", " "))
     return docs.select("doc_id", "source", F.octet_length("text").alias("length"), F.xxhash64(text).alias("cluster"))
+
+
+def packing_input_with_near_copies(docs: DataFrame) -> DataFrame:
+    """As ``packing_input``, with one cluster for each group of near copies.
+
+    Texts are compared in lower case, so those that are equal but for case and
+    spacing are in one group too. Rows without an id take part under the hash of
+    their text; texts without words keep the cluster of ``packing_input``.
+    """
+    text = F.lower("text")
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text))
+    groups = near_duplicates(docs.select(key.alias("doc_id"), text.alias("text"))).where("n_shingles > 0")
+    groups = groups.groupBy(F.col("doc_id").alias("key")).agg(F.min("component_id").alias("component"))
+    rows = packing_input(docs.select(F.struct("doc_id", key.alias("key")).alias("doc_id"), "source", "text"))
+    return rows.join(groups, F.col("doc_id.key") == F.col("key"), "left").select(
+        "doc_id.doc_id", "source", "length", F.coalesce("component", "cluster").alias("cluster"))

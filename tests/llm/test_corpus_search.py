@@ -15,7 +15,7 @@ from candlewick.llm import near_duplicates as nd
 from candlewick.llm import repeated_spans
 from candlewick.llm.components import connected_components
 from candlewick.llm.decontamination import contamination_report
-from candlewick.llm.packing import pack_documents
+from candlewick.llm.packing import pack_documents, packing_input_with_near_copies
 from candlewick.llm.storage import new_folder
 from candlewick.llm.suffixes import suffix_array
 from candlewick.llm.token_records import PieceEncoder, frame, read_token_records, token_ledger, unframe, write_token_records
@@ -155,6 +155,23 @@ def test_packing_places_every_part_without_conflict(spark):
     assert len(sequences) < 1.35 * sum(length.values()) / 100
 
 
+def test_near_copies_are_packed_apart(spark, make_docs):
+    rng = random.Random(12)
+    rows = []
+    for family in range(20):
+        words = [f"w{family}x{rng.randrange(1000)}" for _ in range(60)]
+        rows += [(len(rows), " ".join(words)), (len(rows) + 1, " ".join([*words[:-1], "other"])), (None, " ".join(words).upper())]
+    rows += ODD
+    packed = packing_input_with_near_copies(make_docs(rows))
+    assert sorted(map(repr, ((r.doc_id, r.length) for r in packed.collect()))) == sorted(
+        repr((i, None if t is None else len(t.encode()))) for i, t in rows)
+    assert len({r.cluster for r in packed.where("length > 100").collect()}) == 20
+    sequences = defaultdict(list)
+    for r in pack_documents(packed.where("length > 100"), 16_384, 60).where("doc_id is not null").collect():
+        sequences[r.sequence].append(r.doc_id // 3)
+    assert all(len(families) == len(set(families)) for families in sequences.values())
+
+
 def tokenizer_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
