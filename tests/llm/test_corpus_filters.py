@@ -8,7 +8,7 @@ import pytest
 
 from candlewick.llm.license_scan import licence_notices
 from candlewick.llm.quality_filter import quality_report
-from candlewick.llm.secret_scan import find_secrets, redact_secrets, secret_report
+from candlewick.llm.secret_scan import candidates, find_secrets, redact_secrets, secret_report
 from candlewick.llm.url_filter import url_verdicts
 
 LABELS = "doc_id long, quality int, toxic int"
@@ -120,6 +120,25 @@ def test_secrets_are_found_and_hidden(spark, make_docs):
         assert not any(t in (r.text or "") for t in token)
 
 
+def test_short_and_broken_up_secrets_are_hidden(spark, make_docs):
+    """Passwords made up for this test: short, without digits, with symbols, with spaces."""
+    rng = random.Random(5)
+    secrets = ["hunt!er2", "Tr0ub4dor&3", "qzvxwkjh", "p@ss.w$rd!x", "my horse eats 7 hats", "k\\\\Ey.9!", "xK9$token=a!b@c.d"]
+    made = ["".join(rng.choices("abcdefghXYZ0123456789!@.$", k=rng.randint(7, 15))) for _ in range(60)]
+    rows = [(i, f'the login has password = "{s}" since monday') for i, s in enumerate([*secrets, *made])]
+    rows += [(100 + i, f"the key {w} of this secret {w} is a token {w}") for i, w in enumerate(["point", "garden", "effort", "of", "meeting"] * 12)]
+    clean = {r.doc_id: r.text for r in redact_secrets(make_docs(rows)).collect()}
+    assert clean == {i: 'the login has password = "<secret>" since monday' if i < 100 else t for i, t in rows}
+
+
+def test_every_value_after_a_credential_word_is_a_candidate(spark, make_docs):
+    """Values made up for this test."""
+    texts = {"password: ab!9": "ab!9", "DB_PASSWORD=x.y$z": "x.y$z", "Authorization: Bearer q@q": "q@q", "the password is zebra.": "zebra",
+             "<password>u&v</password>": "u&v", '{"api_key": "s p a"}': "s p a", "secret 'my-key-1'": "my-key-1", "pwd=0123456789abcdef0": "0123456789abcdef0"}
+    found = {(r.doc_id, r.secret) for r in candidates(make_docs(list(enumerate(texts)))).collect()}
+    assert set(enumerate(texts.values())) <= found
+
+
 def test_secrets_with_findings_of_one_kind(spark, make_docs):
     found = find_secrets(make_docs([(1, "order 12345678901234567890 shipped")])).collect()
     assert [r.is_secret for r in found] == [False]
