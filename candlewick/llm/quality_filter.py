@@ -2,12 +2,12 @@
 
 Words and word pairs are hashed into buckets. How much likelier a document's
 buckets are under the trusted documents than under the whole corpus, per n-gram,
-is its score. Plain counts reject very short and very repetitive texts first.
+is its score. There are more buckets the more text there is, so that each holds
+about as many different n-grams in a corpus of any size. Plain counts reject very short and very repetitive texts first.
 """
 
 from __future__ import annotations
 
-import json
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,8 @@ from candlewick.llm.storage import written
 
 _WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
+#: Tables of up to so many rows (a number or two each) are sent to every task; larger ones are joined by shuffling.
+SENT_ROWS = 4_000_000
 
 
 def _shift(way: str, value: Column, bits: Column) -> Column:
@@ -57,37 +59,47 @@ def _pairs(hashes: Column) -> Column:
     return F.transform(F.slice(hashes, 2, F.greatest(F.size(hashes) - 1, F.lit(0))), lambda x, i: F.xxhash64(F.get(hashes, i), x))
 
 
-def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int) -> list[float]:
-    """Per bucket the log of its share in trusted documents over its share in all, both smoothed.
+def _sent(small: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(small) if rows <= SENT_ROWS else small
 
-    ``trusted`` has different ids, few enough to be sent to every task.
+
+def bucket_count(docs: DataFrame, bytes_each: int = 1024) -> int:
+    """A power of two, 16,384 or more, that grows with the text."""
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    return max(1 << 14, 1 << (size // bytes_each).bit_length())
+
+
+def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
+    """``bucket, weight``: the log of how often its n-grams stand in trusted documents over how often they would by chance.
+
+    Both counts are raised by one, so rare n-grams weigh little. ``trusted`` has different ids.
     """
-    marks = F.broadcast(trusted.select("doc_id", F.lit(1).alias("trusted")))
+    marks = _sent(trusted.select("doc_id", F.lit(1).alias("trusted")), trusted.count())
     rows = hashed_words(docs).join(marks, "doc_id", "left")
     grams = rows.select(F.explode(F.concat("hashes", _pairs(F.col("hashes")))).alias("gram"), "trusted")
-    counts = {r["bucket"]: r for r in grams.groupBy(F.pmod("gram", F.lit(buckets)).alias("bucket")).agg(
-        F.count("*").alias("raw"), F.count("trusted").alias("target")).collect()}
-    raw, target = (sum(r[name] for r in counts.values()) for name in ("raw", "target"))
-    if not target:
-        return [0.0] * buckets
+    counts = written(grams.groupBy(F.pmod("gram", F.lit(buckets)).alias("bucket")).agg(
+        F.count("*").alias("raw"), F.count("trusted").alias("target")), "quality-counts")
+    raw, target = counts.agg(F.sum("raw"), F.sum("target")).first()
+    by_chance = F.col("raw") * F.lit((target or 0) / (raw or 1))
+    return counts.select("bucket", (F.log(F.col("target") + 1.0) - F.log(by_chance + 1.0)).alias("weight"))
 
-    def weight(bucket: int) -> float:
-        r = counts.get(bucket)
-        seen_raw, seen_target = (r["raw"], r["target"]) if r else (0, 0)
-        return math.log((seen_target + 1) / (target + buckets)) - math.log((seen_raw + 1) / (raw + buckets))
 
-    return [weight(b) for b in range(buckets)]
+def text_scores(docs: DataFrame, weights: DataFrame, buckets: int) -> DataFrame:
+    """``text_hash, score``: the mean weight of the n-grams of each different text that has any."""
+    rows = hashed_words(docs).select(F.xxhash64("text").alias("text_hash"), F.explode(F.concat("hashes", _pairs(F.col("hashes")))).alias("gram"))
+    rows = rows.select("text_hash", F.pmod("gram", F.lit(buckets)).alias("bucket")).join(_sent(weights, buckets), "bucket")
+    # Copies of a text add to the sum and to the count alike.
+    return rows.groupBy("text_hash").agg(F.round(F.avg("weight"), 4).alias("score"))
 
 
-def quality_report(docs: DataFrame, labels: DataFrame, buckets: int = 16_384, trusted_loss: float = 0.001,
-                   max_trusted: int = 20_000) -> DataFrame:
+def quality_report(docs: DataFrame, labels: DataFrame, trusted_loss: float = 0.001) -> DataFrame:
     """Counts, base verdict, score and verdict of each document.
 
     ``docs`` needs ``doc_id, text``; ``labels`` needs ``doc_id, quality``, where 1
     marks trusted documents; other columns are ignored. ``base_failed`` is true
     for fewer than 50 words or when over half of the words stand in repeated
-    three-word windows. Half of the trusted documents, about ``max_trusted``
-    at most and drawn by a hash of their id, teach what good text looks like. The
+    three-word windows. Half of the trusted documents, drawn by a hash of their
+    id, teach what good text looks like. The
     others, which the weights have not seen, set the level: a document is kept if
     it scores at least what all but ``trusted_loss`` of them do, or is within four
     standard deviations of their mean (a few documents show no tail). Null and
@@ -95,22 +107,20 @@ def quality_report(docs: DataFrame, labels: DataFrame, buckets: int = 16_384, tr
     without trusted documents only the base verdict counts.
     """
     trusted = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    share = min(0.5, max_trusted / max(1, trusted.count()))
-    teaches = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))
-    weights = F.from_json(F.lit(json.dumps(bucket_weights(docs, trusted.where(teaches), buckets))), "array<double>")
+    teaches = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < (1 << 19)
+    buckets = bucket_count(docs)
+    scores = text_scores(docs, bucket_weights(docs, trusted.where(teaches), buckets), buckets)
     text, h = F.col("text"), F.col("hashes")
     lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(_WORD))
 
-    def total(grams: Column) -> Column:
-        return F.aggregate(grams, F.lit(0.0), lambda a, x: a + F.get(F.col("weights"), F.pmod(x, F.lit(buckets)).cast("int")))
-
-    rows = with_repeated_words(hashed_words(docs)).withColumn("weights", weights)
+    rows = with_repeated_words(hashed_words(docs))
     rows = rows.select(
         "doc_id", F.size(h).cast("long").alias("n_words"),
         F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"), "n_repeat_words",
-        F.round((total(h) + total(_pairs(h))) / F.greatest(2 * F.size(h) - 1, F.lit(1)), 4).alias("score"))
+        F.xxhash64("text").alias("text_hash"))
+    rows = rows.join(scores, "text_hash", "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
     rows = written(rows.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))),
                    "quality-scores")
     unseen = rows.where("not base_failed").join(trusted.where(~teaches), "doc_id")

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from candlewick.llm.license_scan import licence_notices
-from candlewick.llm.quality_filter import quality_report
+from candlewick.llm.quality_filter import bucket_count, bucket_weights, quality_report
 from candlewick.llm.secret_scan import candidates, find_secrets, redact_secrets, secret_report
 from candlewick.llm.url_filter import url_verdicts
 
@@ -97,6 +97,15 @@ def test_quality_score_rejects_what_trusted_documents_lack(spark, make_docs):
     assert sum(got[i] == (i % 4 > 0) for i in got) >= 198
 
 
+def test_quality_buckets_grow_with_the_text(spark, make_docs):
+    docs = make_docs([(i, " ".join(f"w{i}x{j}" for j in range(20_000))) for i in range(200)])
+    buckets = bucket_count(docs)
+    assert bucket_count(make_docs([])) == 1 << 14 < buckets
+    trusted = spark.createDataFrame([(i,) for i in range(0, 200, 2)], "doc_id long")
+    weights = bucket_weights(docs, trusted, buckets)
+    assert weights.count() > 1 << 14 and weights.where(f"bucket < 0 or bucket >= {buckets}").isEmpty()
+
+
 def secret_rows():
     """Made-up credentials and harmless numbers."""
     rng = random.Random(4)
