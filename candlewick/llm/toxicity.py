@@ -58,15 +58,15 @@ def term_vectors(docs: DataFrame, vocabulary: np.ndarray | None = None) -> DataF
     return chosen.mapInArrow(count, ", ".join([*(kinds[c] for c in keep), "terms array<long>, counts array<long>"]))
 
 
-def toxic_vocabulary(examples: DataFrame, max_terms: int = 256, min_chi2: float = 25.0) -> np.ndarray:
-    """Sorted hashes of the words most tied to toxic examples (chi-square over example counts), at most ``max_terms``."""
+def toxic_vocabulary(examples: DataFrame, min_chi2: float = 25.0) -> np.ndarray:
+    """Sorted hashes of the words most tied to toxic examples (chi-square over example counts)."""
     n, bad = examples.agg(F.count("toxic"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     seen = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(
         F.count("*").cast("double").alias("all"), F.sum("toxic").cast("double").alias("bad"))
     expected = F.col("all") * (bad / max(n, 1))
     chi2 = (F.col("bad") - expected) ** 2 / expected * (n / max(n - bad, 1))
     top = (seen.where((F.col("bad") >= 3) & (F.col("bad") > expected)).select("term", chi2.alias("chi2"))
-           .where(F.col("chi2") >= min_chi2).orderBy(F.desc("chi2"), "term").limit(max_terms).collect())
+           .where(F.col("chi2") >= min_chi2).collect())
     return np.sort(np.array([r["term"] for r in top], np.int64).view(np.uint64))
 
 
@@ -74,11 +74,12 @@ def toxic_vocabulary(examples: DataFrame, max_terms: int = 256, min_chi2: float
 class ExampleIndex:
     """Labelled examples as unit vectors, in blocks with the largest weight of each term.
 
+    A block holds its own terms, sorted, and a row of weights for each of them.
     Examples with equal vectors share a column; ``total`` and ``toxic`` count them.
     """
 
     idf: np.ndarray
-    weights: np.ndarray
+    blocks: list[tuple[np.ndarray, np.ndarray]]
     block_max: np.ndarray
     total: np.ndarray
     toxic: np.ndarray
@@ -102,13 +103,19 @@ class ExampleIndex:
         _, without, bad_without = groups.pop(((), ()), [0, 0, 0])
         keys = sorted(groups)
         width = max(1, -(-len(keys) // block)) * block
-        weights = np.zeros((len(idf), width), np.float32)
-        for i, (terms, counts) in enumerate(keys):
-            weights[list(terms), i] = _unit(np.array(terms), np.array(counts), idf)
+        blocks, block_max = [], np.zeros((len(idf), width // block), np.float32)
+        for b in range(width // block):
+            part = keys[b * block : (b + 1) * block]
+            held = np.array(sorted({t for terms, _ in part for t in terms}), np.int64)
+            weights = np.zeros((len(held), block), np.float32)
+            for i, (terms, counts) in enumerate(part):
+                weights[np.searchsorted(held, terms), i] = _unit(np.array(terms), np.array(counts), idf)
+            blocks.append((held, weights))
+            block_max[held, b] = weights.max(1)
         padded = [groups[k] for k in keys] + [[0, 0, 0]] * (width - len(keys))
         ids, total, toxic = (np.array(c) for c in zip(*padded))
         prior = (sum(t for _, t, _, _ in rows) + 1) / (len(rows) + 2)
-        index = cls(idf, weights, weights.reshape(len(idf), width // block, block).max(2), total, toxic, ids, block, neighbours,
+        index = cls(idf, blocks, block_max, total, toxic, ids, block, neighbours,
                     np.zeros(1), np.full(1, prior), (bad_without + prior) / (without + 1))
         index._calibrate(keys)
         return index
@@ -121,7 +128,11 @@ class ExampleIndex:
         for b in np.argsort(-bounds, kind="stable"):
             if bounds[b] <= 0 or bounds[b] < least - 1e-5:
                 break
-            found = query @ self.weights[terms, b * self.block : (b + 1) * self.block]
+            held, weights = self.blocks[b]
+            at = np.searchsorted(held, terms)
+            at[at == len(held)] = 0
+            known = held[at] == terms
+            found = query[known] @ weights[at[known]]
             hit = np.flatnonzero(found > 0)
             columns, scores = np.append(columns, hit + b * self.block), np.append(scores, found[hit])
             if len(scores) > self.neighbours:

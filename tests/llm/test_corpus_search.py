@@ -19,7 +19,7 @@ from candlewick.llm.packing import pack_documents, packing_input_with_near_copie
 from candlewick.llm.storage import new_folder
 from candlewick.llm.suffixes import suffix_array
 from candlewick.llm.token_records import PieceEncoder, frame, read_token_records, token_ledger, unframe, write_token_records
-from candlewick.llm.toxicity import ExampleIndex, _unit, toxicity_report
+from candlewick.llm.toxicity import ExampleIndex, _unit, toxic_vocabulary, toxicity_report
 
 ODD = [(900, None), (901, ""), (902, " \n\t"), (903, "one"), (904, "one"), (905, "One two"), (None, "one")]
 
@@ -216,11 +216,20 @@ def test_nearest_examples_are_exact():
     rows = [(i, int(rng.random() < 0.3), *map(list, zip(*sorted({int(t): int(c) for t, c in zip(rng.integers(0, 30, 4), rng.integers(1, 4, 4))}.items()))))
             for i in range(600)]
     index = ExampleIndex.build(rows, idf, neighbours=10, block=16)
+    different = sorted({(tuple(terms), tuple(counts)) for _, _, terms, counts in rows})
+    weights = np.zeros((30, len(different)))
+    for i, (terms, counts) in enumerate(different):
+        weights[list(terms), i] = _unit(np.array(terms), np.array(counts), idf)
     for _, _, terms, counts in rows[:50]:
         query = np.zeros(30)
         query[terms] = _unit(np.array(terms), np.array(counts), idf)
         _, scores = index.nearest(np.array(terms), np.array(counts))
-        assert np.allclose(np.sort(scores)[::-1], np.sort(query @ index.weights)[::-1][:10], atol=1e-5)
+        assert np.allclose(np.sort(scores)[::-1], np.sort(query @ weights)[::-1][:10], atol=1e-5)
+
+
+def test_all_telling_words_are_compared(spark):
+    rows = [(i, i % 2, list(range(600)) if i % 2 else [1000]) for i in range(200)]
+    assert toxic_vocabulary(spark.createDataFrame(rows, "doc_id long, toxic int, terms array<long>")).tolist() == list(range(600))
 
 
 def test_toxicity_on_held_out_documents(spark, make_docs):
