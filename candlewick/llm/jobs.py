@@ -11,12 +11,15 @@ from candlewick.llm import (
     license_scan,
     near_duplicates as near_duplicate_join,
     packing,
+    phrases,
     quality_filter,
     repeated_spans,
     secret_scan,
+    source_mix,
     token_records,
     toxicity,
     url_filter,
+    vector_codes,
 )
 from candlewick.llm.storage import new_folder, read_corpus
 
@@ -75,3 +78,18 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once passages that repeat in the corpus are gone."""
     return repeated_spans.removal_report(read_corpus(spark, data_dir, "documents"))
+
+
+def vector_codes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding compressed to sixteen bytes, with what that loses."""
+    return vector_codes.compression_report(read_corpus(spark, data_dir, "embeddings"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(read_corpus(spark, data_dir, "documents"))
+
+
+def source_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a mix of all sources by weight takes each document."""
+    return source_mix.mix_report(read_corpus(spark, data_dir, "documents"))

@@ -84,17 +84,23 @@ def text_blocks(column: pa.Array, target_bytes: int = 1 << 20) -> Iterator[TextB
 
 @dataclass
 class WordBlock:
-    """Words of a text block in order: 64-bit hashes and, per row, where its words begin (one more entry than rows)."""
+    """Words of a text block in order: 64-bit hashes and, per row, where its words begin (one more entry than rows).
+
+    ``starts`` and ``ends`` are the words' places in the block's bytes.
+    """
 
     hashes: np.ndarray
     bounds: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
 
 def hashed_words(block: TextBlock, separators: np.ndarray) -> WordBlock:
     """Hashes of all words of a block."""
     n = len(block.data)
     if not n:
-        return WordBlock(np.zeros(0, np.uint64), np.zeros(len(block.offsets), np.int64))
+        none = np.zeros(0, np.int64)
+        return WordBlock(none.astype(np.uint64), np.zeros(len(block.offsets), np.int64), none, none)
     inside = ~separators[block.data]
     before = np.concatenate(([False], inside[:-1]))
     after = np.concatenate((inside[1:], [False]))
@@ -103,7 +109,7 @@ def hashed_words(block: TextBlock, separators: np.ndarray) -> WordBlock:
     after[edges - 1] = False
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
     hashes = mixed(window_hashes(byte_sums(block.data, fold_case=True), starts, ends - starts))
-    return WordBlock(hashes, np.searchsorted(starts, block.offsets))
+    return WordBlock(hashes, np.searchsorted(starts, block.offsets), starts, ends)
 
 
 def hash_of(word: str, separators: np.ndarray = NOT_ALPHANUMERIC) -> int:
