@@ -2,8 +2,8 @@
 
 Words and word pairs are hashed into buckets. How much likelier a document's
 buckets are under the trusted documents than under the whole corpus, per n-gram,
-is its score. There are more buckets the more text there is, so that each holds
-about as many different n-grams in a corpus of any size. Plain counts reject very short and very repetitive texts first.
+is its score. Buckets grow with the square root of the text: different n-grams
+grow not much faster. Plain counts reject very short and very repetitive texts first.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from candlewick.llm.storage import written
 
 _WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
-#: Tables of up to so many rows (a number or two each) are sent to every task; larger ones are joined by shuffling.
+#: Up to so many trusted ids or bucket weights are sent to every task; more are joined by shuffling.
 SENT_ROWS = 4_000_000
 
 
@@ -63,10 +63,10 @@ def _sent(small: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(small) if rows <= SENT_ROWS else small
 
 
-def bucket_count(docs: DataFrame, bytes_each: int = 1024) -> int:
-    """A power of two, 16,384 or more, that grows with the text."""
+def bucket_count(docs: DataFrame, per_root: int = 4) -> int:
+    """A power of two, 16,384 or more, of about ``per_root`` times the square root of the bytes of text."""
     size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
-    return max(1 << 14, 1 << (size // bytes_each).bit_length())
+    return max(1 << 14, 1 << (per_root * math.isqrt(size)).bit_length())
 
 
 def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
@@ -81,7 +81,15 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFra
         F.count("*").alias("raw"), F.count("trusted").alias("target")), "quality-counts")
     raw, target = counts.agg(F.sum("raw"), F.sum("target")).first()
     by_chance = F.col("raw") * F.lit((target or 0) / (raw or 1))
-    return counts.select("bucket", (F.log(F.col("target") + 1.0) - F.log(by_chance + 1.0)).alias("weight"))
+    return counts.select("bucket", F.round(F.log(F.col("target") + 1.0) - F.log(by_chance + 1.0), 4).alias("weight"))
+
+
+def weight_list(weights: DataFrame, buckets: int) -> Column:
+    """The weights of all buckets as an array that goes into the plan; 0 where none is known."""
+    every = weights.sparkSession.range(buckets).withColumnRenamed("id", "bucket").join(weights, "bucket", "left")
+    row = F.struct("bucket", F.coalesce(F.col("weight"), F.lit(0.0)).alias("weight"))
+    listed = F.to_json(F.transform(F.array_sort(F.collect_list(row)), lambda x: x["weight"]))
+    return F.from_json(F.lit(every.agg(listed).first()[0]), "array<double>")
 
 
 def text_scores(docs: DataFrame, weights: DataFrame, buckets: int) -> DataFrame:
@@ -92,7 +100,7 @@ def text_scores(docs: DataFrame, weights: DataFrame, buckets: int) -> DataFrame:
     return rows.groupBy("text_hash").agg(F.round(F.avg("weight"), 4).alias("score"))
 
 
-def quality_report(docs: DataFrame, labels: DataFrame, trusted_loss: float = 0.001) -> DataFrame:
+def quality_report(docs: DataFrame, labels: DataFrame, trusted_loss: float = 0.001, sent_rows: int = SENT_ROWS) -> DataFrame:
     """Counts, base verdict, score and verdict of each document.
 
     ``docs`` needs ``doc_id, text``; ``labels`` needs ``doc_id, quality``, where 1
@@ -104,23 +112,31 @@ def quality_report(docs: DataFrame, labels: DataFrame, trusted_loss: float = 0.0
     it scores at least what all but ``trusted_loss`` of them do, or is within four
     standard deviations of their mean (a few documents show no tail). Null and
     empty texts have no words and fail; repeated rows are judged alike and all kept;
-    without trusted documents only the base verdict counts.
+    without trusted documents only the base verdict counts. Scores are the same
+    whether the weights are sent to every task or, from ``sent_rows`` on, joined.
     """
     trusted = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
     teaches = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < (1 << 19)
     buckets = bucket_count(docs)
-    scores = text_scores(docs, bucket_weights(docs, trusted.where(teaches), buckets), buckets)
+    weights = bucket_weights(docs, trusted.where(teaches), buckets)
+    inline = weight_list(weights, buckets) if buckets <= sent_rows else None
     text, h = F.col("text"), F.col("hashes")
     lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(_WORD))
 
+    def total(grams: Column) -> Column:
+        return F.aggregate(grams, F.lit(0.0), lambda a, x: a + F.get(inline, F.pmod(x, F.lit(buckets)).cast("int")))
+
+    score = F.lit(None) if inline is None else F.round((total(h) + total(_pairs(h))) / F.greatest(2 * F.size(h) - 1, F.lit(1)), 4)
     rows = with_repeated_words(hashed_words(docs))
     rows = rows.select(
         "doc_id", F.size(h).cast("long").alias("n_words"),
         F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"), "n_repeat_words",
-        F.xxhash64("text").alias("text_hash"))
-    rows = rows.join(scores, "text_hash", "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
+        score.alias("score"), F.xxhash64("text").alias("text_hash"))
+    if inline is None:
+        rows = rows.drop("score").join(text_scores(docs, weights, buckets), "text_hash", "left")
+    rows = rows.withColumn("score", F.coalesce("score", F.lit(0.0)))
     rows = written(rows.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))),
                    "quality-scores")
     unseen = rows.where("not base_failed").join(trusted.where(~teaches), "doc_id")

@@ -97,6 +97,13 @@ def test_quality_score_rejects_what_trusted_documents_lack(spark, make_docs):
     assert sum(got[i] == (i % 4 > 0) for i in got) >= 198
 
 
+def test_quality_scores_do_not_depend_on_how_weights_travel(spark, make_docs):
+    rows = odd_texts(5, ["a ", "b ", "c ", "d e ", "f#g ", "\n"])
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(40)], LABELS)
+    sent, joined = (quality_report(make_docs(rows), labels, sent_rows=n).collect() for n in (1 << 22, 0))
+    assert {r.score for r in sent} != {0.0} and sorted(map(repr, sent)) == sorted(map(repr, joined))
+
+
 def test_quality_buckets_grow_with_the_text(spark, make_docs):
     docs = make_docs([(i, " ".join(f"w{i}x{j}" for j in range(20_000))) for i in range(200)])
     buckets = bucket_count(docs)
