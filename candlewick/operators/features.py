@@ -40,7 +40,9 @@ BASE_FEATURES = MOMENTUM + TREND + VOLATILITY + VOLUME + PRICE + LAGS + RETURNS
 MTF_INDICATORS = ("rsi_14", "macd", "adx")
 MTF_TIMEFRAMES = ("4h", "1d")
 MTF_FEATURES = [f"{name}_{tf}" for tf in MTF_TIMEFRAMES for name in MTF_INDICATORS]
-ALL_FEATURES = BASE_FEATURES + MTF_FEATURES
+# The same indicators on the two timeframes above the series' own.
+HIGHER_FEATURES = [f"{name}_{place}" for place in ("next", "second") for name in MTF_INDICATORS]
+ALL_FEATURES = BASE_FEATURES + HIGHER_FEATURES
 
 # Columns that are never model inputs.
 NON_FEATURES = {"open", "high", "low", "close", "volume", "target", "pct_change", "pred", "signal", "returns",
@@ -64,15 +66,18 @@ def native_features(df: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFra
 PER_SERIES_GROUPS = ["rsi", "ema", "macd", "ppo", "tsi", "trix", "adx", "atr", "psar", "force_index"]
 
 
-def bar_features(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, higher_timeframes: bool = False) -> DataFrame:
-    """The 89 bar features (plus the 6 multi-timeframe ones when asked); nothing dropped.
+def bar_features(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, higher: str | None = None) -> DataFrame:
+    """The 89 bar features; nothing dropped.
+
+    ``higher`` adds 6 from the series' higher timeframes: "higher" aligns them on
+    open time, "higher_causal" on close time, so that no bar sees a later close.
 
     Plan: one exchange by series, the window features on the sorted rows, then
     one pandas pass per series for the recursive indicators, the higher
     timeframes and the regimes; the interactions are plain projections.
     """
     df = native_features(df, keys)
-    groups = PER_SERIES_GROUPS + (["mtf"] if higher_timeframes else []) + ["regimes"]
+    groups = PER_SERIES_GROUPS + ([higher] if higher else []) + ["regimes"]
     df = recursive_indicators(df, groups, keys)
     return ind.indicator_interactions(df)
 
@@ -94,10 +99,14 @@ def null_non_finite(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.withColumns({c: finite_or_null(F.col(c)) for c in columns if types.get(c) in ("double", "float")})
 
 
-def feature_table(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS, drop_incomplete: bool = True) -> DataFrame:
+def feature_table(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS, drop_incomplete: bool = True,
+                  causal: bool = False) -> DataFrame:
     """Bars with all 95 features; rows with any missing feature are dropped
-    (warm-up rows, flat bars, zero-volume bars and the bar after one)."""
-    df = bar_features(bars, keys, higher_timeframes=True)
+    (warm-up rows, flat bars, zero-volume bars and the bar after one).
+
+    With ``causal``, features of higher timeframes come from closed higher bars only.
+    """
+    df = bar_features(bars, keys, "higher_causal" if causal else "higher")
     df = null_non_finite(df, ALL_FEATURES)
     if drop_incomplete:
         df = df.dropna(how="any", subset=ALL_FEATURES)

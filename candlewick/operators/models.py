@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
     GBTClassifier,
     LinearSVC,
@@ -22,6 +22,8 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,11 +90,31 @@ def member_estimator(name: str, seed: int = 42):
     raise ValueError(f"unknown ensemble member {name!r}")
 
 
+def fit_kernel_member(train: DataFrame, features: Sequence[str], seed: int = 42) -> PipelineModel:
+    """The RBF classifier as a member: random Fourier features, a linear SVM with balanced classes, and a
+    logistic model that turns its margin into a probability. ``features`` are expected as z-scores."""
+    counts = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
+    rows = sum(counts.values())
+    weight = F.create_map(*[F.lit(x) for label, n in counts.items() for x in (label, rows / (len(counts) * n))])
+    return Pipeline(stages=[
+        VectorAssembler(inputCols=list(features), outputCol="features"),
+        RandomFourierFeatures(gamma=1.0 / len(features), seed=seed),
+        LinearSVC(featuresCol="fourier", predictionCol="side", rawPredictionCol="margin", weightCol="weight",
+                  regParam=1.0 / max(rows, 1), maxIter=100),
+        LogisticRegression(featuresCol="margin", weightCol="weight"),
+    ]).fit(train.withColumn("weight", weight[F.col("label")]))
+
+
+def fit_pipeline(classifier, train: DataFrame, features: Sequence[str]) -> PipelineModel:
+    """Fits a classifier on ``features``, assembled into a vector, and ``label``."""
+    return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), classifier]).fit(train)
+
+
 def fit_member(name: str, train: DataFrame, features: Sequence[str], seed: int = 42) -> PipelineModel:
     """Fits one member as a pipeline: assemble the feature columns, then classify."""
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"),
-                            member_estimator(name, seed)])
-    return pipe.fit(train)
+    if name == "svm":
+        return fit_kernel_member(train, features, seed)
+    return fit_pipeline(member_estimator(name, seed), train, features)
 
 
 def class_one_proba(model: PipelineModel, df: DataFrame, name: str) -> DataFrame:
@@ -101,7 +123,7 @@ def class_one_proba(model: PipelineModel, df: DataFrame, name: str) -> DataFrame
     proba = vector_to_array(F.col("probability"))[1]
     out = scored.withColumn(f"proba_{name}", proba)
     out = out.withColumn(f"pred_{name}", F.when(F.col(f"proba_{name}") > 0.5, 1).otherwise(0).cast("int"))
-    return out.drop("features", "rawPrediction", "probability", "prediction")
+    return out.drop("features", "fourier", "side", "margin", "rawPrediction", "probability", "prediction")
 
 
 def predictions(scored: DataFrame, name: str, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
@@ -136,6 +158,30 @@ def best_half(pairs: Sequence[tuple[str, float]]) -> list[tuple[str, float]]:
 
 # ---------------------------------------------------------------- kernel member
 
+class RandomFourierFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Pipeline stage that adds ``fourier``, ``dims`` random Fourier features of ``features`` for an RBF kernel."""
+
+    gamma = Param(Params._dummy(), "gamma", "kernel width", TypeConverters.toFloat)
+    dims = Param(Params._dummy(), "dims", "number of random features", TypeConverters.toInt)
+    seed = Param(Params._dummy(), "seed", "seed of the random directions", TypeConverters.toInt)
+
+    def __init__(self, gamma: float = 1.0, dims: int = 200, seed: int = 42):
+        super().__init__()
+        self._set(gamma=gamma, dims=dims, seed=seed)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        gamma, dims, seed = (self.getOrDefault(p) for p in (self.gamma, self.dims, self.seed))
+
+        @F.pandas_udf(T.ArrayType(T.DoubleType()))
+        def project(vectors: pd.Series) -> pd.Series:
+            x = np.stack(vectors.to_numpy()) if len(vectors) else np.zeros((0, 1))
+            rng = np.random.default_rng(seed)
+            w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(x.shape[1], dims))
+            return pd.Series(list(math.sqrt(2.0 / dims) * np.cos(x @ w + rng.uniform(0.0, 2.0 * math.pi, size=dims))))
+
+        return dataset.withColumn("fourier", array_to_vector(project(vector_to_array("features"))))
+
+
 def random_fourier_features(df: DataFrame, features: Sequence[str], gamma: float, dims: int = 200,
                             seed: int = 42, out: str = "rff") -> DataFrame:
     """Maps features to ``dims`` random Fourier features approximating an RBF kernel

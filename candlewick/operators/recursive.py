@@ -13,7 +13,7 @@ NULL (NaN inside the pass) follows the rules documented per indicator.
 from __future__ import annotations
 
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from candlewick import SERIES_KEYS
+from candlewick.operators.bars import TIMEFRAME_SECONDS, higher_timeframes
 
 NAN = float("nan")
 
@@ -158,13 +159,13 @@ GROUPS: dict[str, tuple[str, ...]] = {
     "force_index": ("fi",),
     "mtf": ("rsi_14_4h", "macd_4h", "adx_4h", "rsi_14_1d", "macd_1d", "adx_1d"),
     "mtf_causal": ("rsi_14_4h", "macd_4h", "adx_4h", "rsi_14_1d", "macd_1d", "adx_1d"),
+    "higher": ("rsi_14_next", "macd_next", "adx_next", "rsi_14_second", "macd_second", "adx_second"),
+    "higher_causal": ("rsi_14_next", "macd_next", "adx_next", "rsi_14_second", "macd_second", "adx_second"),
     "regimes": ("volatility_regime", "trend_regime", "range_regime"),
 }
 INT_COLUMNS = {"volatility_regime", "trend_regime", "range_regime"}
 # Higher timeframes of the multi-timeframe group, in seconds.
 MTF_SECONDS = {"4h": 14_400, "1d": 86_400}
-# Bar interval in seconds, for close-time alignment.
-BASE_SECONDS = {"1m": 60, "5m": 300, "15m": 900, "30m": 1800, "1h": 3600, "4h": 14_400, "1d": 86_400}
 REGIME_WINDOW = 30
 TREND_LEVEL = 25.0
 
@@ -198,8 +199,9 @@ def _compute(group: str, h: np.ndarray, l: np.ndarray, c: np.ndarray, v: np.ndar
     raise ValueError(f"unknown recursive indicator {group!r}")
 
 
-def higher_timeframe_columns(ts_us: np.ndarray, h, l, c, base_seconds: int | None = None) -> dict[str, np.ndarray]:
-    """RSI-14, MACD and ADX on the series rolled up to 4h and 1d, aligned to each bar.
+def higher_timeframe_columns(ts_us: np.ndarray, h, l, c, base_seconds: int | None = None,
+                             frames: Mapping[str, int] = MTF_SECONDS) -> dict[str, np.ndarray]:
+    """RSI-14, MACD and ADX on the series rolled up to ``frames`` (name and seconds), aligned to each bar.
 
     ``ts_us`` is sorted. By default a bar takes the values of the higher bar
     holding it, which is the latest higher bar opened at or before it
@@ -210,7 +212,7 @@ def higher_timeframe_columns(ts_us: np.ndarray, h, l, c, base_seconds: int | Non
     """
     out = {}
     high, low, close = (np.asarray(x, dtype="float64") for x in (h, l, c))
-    for tf, secs in MTF_SECONDS.items():
+    for tf, secs in frames.items():
         bucket = ts_us - np.mod(ts_us, secs * 1_000_000)
         starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
         ends = np.r_[starts[1:], len(bucket)] - 1
@@ -228,6 +230,12 @@ def higher_timeframe_columns(ts_us: np.ndarray, h, l, c, base_seconds: int | Non
     return out
 
 
+def _frames_above(timeframe: str) -> dict[str, int]:
+    """The next and the second higher timeframe of a series; where there is only one, it is both."""
+    above = higher_timeframes(timeframe)
+    return {"next": TIMEFRAME_SECONDS[above[0]], "second": TIMEFRAME_SECONDS[above[-1]]}
+
+
 def _trailing_mean(x: np.ndarray, n: int) -> np.ndarray:
     """Mean of the last ``n`` values, summed in row order; NaN until n values or if any is NaN."""
     out = np.full(len(x), np.nan)
@@ -260,12 +268,11 @@ def compute_series(pdf: pd.DataFrame, groups: Iterable[str]) -> pd.DataFrame:
             for name, arr in values.items():
                 pdf[name] = arr
             continue
-        if g in ("mtf", "mtf_causal"):
+        if g in ("mtf", "mtf_causal", "higher", "higher_causal"):
             ts_us = pdf["ts"].astype("datetime64[us]").astype("int64").to_numpy()
-            base = None
-            if g == "mtf_causal":
-                base = BASE_SECONDS.get(str(pdf["timeframe"].iloc[0])) if len(pdf) else None
-            values = higher_timeframe_columns(ts_us, h, l, c, base)
+            own = str(pdf["timeframe"].iloc[0]) if "timeframe" in pdf and len(pdf) else ""
+            base = TIMEFRAME_SECONDS.get(own) if g.endswith("causal") else None
+            values = higher_timeframe_columns(ts_us, h, l, c, base, MTF_SECONDS if g.startswith("mtf") else _frames_above(own))
         else:
             values = _compute(g, h, l, c, v)
         for name, vals in values.items():

@@ -4,7 +4,7 @@ Positions are long-only and one at a time. Entries and exits never depend on
 cash, only the stake does, so the evaluation of one series splits into:
 
 * entry candidates (``entry_candidates``): pure window functions;
-* the exit of any candidate (``exit_search``): a vectorised binary search over
+* the exit of any candidate (``ExitSearch``): a vectorised binary search over
   sparse range-max/range-min tables, O(n log n) per series instead of a scan
   of every later bar per candidate;
 * the chain of non-overlapping positions and the capped stake: a walk over
@@ -16,8 +16,10 @@ The last two run in one ordered pandas pass per series
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -27,6 +29,7 @@ from pyspark.sql import types as T
 
 from candlewick import SERIES_KEYS
 from candlewick.functions import running, series_window
+from candlewick.sources.tables import is_folder
 
 
 @dataclass(frozen=True)
@@ -96,48 +99,61 @@ def _first_hit(levels: list[np.ndarray], start: np.ndarray, level: np.ndarray, n
     return np.where(found & hit(vals, level), pos, n)
 
 
-def exit_search(high: np.ndarray, low: np.ndarray, open_: np.ndarray, is_hold: np.ndarray, entry_rows: np.ndarray,
-                params: TradeParams = DEFAULT):
-    """Exit row, price and reason code (0 none, 1 TP, 2 SL, 3 Signal) for entries at ``entry_rows``.
-
-    Rows after the entry row are tested in order; the first row where any rule
-    holds exits, with take-profit over stop-loss over a signal exit.
-    """
-    n = len(high)
-    entry_price = open_[entry_rows]
-    tp = entry_price * (1 + params.take_profit)
-    sl = entry_price * (1 - params.stop_loss)
-    start = entry_rows + 1
-    r_tp = _first_hit(_sparse(high, np.maximum), start, tp, n, lambda v, x: v >= x)
-    r_sl = _first_hit(_sparse(low, np.minimum), start, sl, n, lambda v, x: v <= x)
-    # A signal exit happens on the row after the first hold row at or after the entry row.
-    hold_idx = np.where(is_hold, np.arange(n), n)
-    next_hold = np.minimum.accumulate(hold_idx[::-1])[::-1]
-    r_sig = np.where(entry_rows < n, next_hold[np.minimum(entry_rows, n - 1)] + 1, n)
-    r_sig = np.minimum(r_sig, n)
-    row = np.minimum(np.minimum(r_tp, r_sl), r_sig)
-    safe = np.minimum(row, n - 1)
-    reason = np.where(row >= n, 0, np.where(high[safe] >= tp, 1, np.where(low[safe] <= sl, 2, 3)))
-    price = np.where(reason == 1, tp, np.where(reason == 2, sl, np.where(reason == 3, open_[safe], np.nan)))
-    return row, price, reason
+class ExitSearch:
+    """Finds exits for any entries and settings in one series; its range tables are built once."""
+
+    def __init__(self, high: np.ndarray, low: np.ndarray, open_: np.ndarray, is_hold: np.ndarray):
+        self.high, self.low, self.open = high, low, open_
+        self.highest, self.lowest = _sparse(high, np.maximum), _sparse(low, np.minimum)
+        hold = np.where(is_hold, np.arange(len(high)), len(high))
+        self.next_hold = np.minimum.accumulate(hold[::-1])[::-1]
+
+    def exits(self, entry_rows: np.ndarray, params: TradeParams = DEFAULT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Exit row, price and reason code (0 none, 1 TP, 2 SL, 3 Signal) for entries at ``entry_rows``.
+
+        Rows after the entry row are tested in order; the first row where any rule
+        holds exits, with take-profit over stop-loss over a signal exit. A signal
+        exit happens on the row after the first hold row at or after the entry row.
+        """
+        n = len(self.high)
+        entry_price = self.open[entry_rows]
+        tp = entry_price * (1 + params.take_profit)
+        sl = entry_price * (1 - params.stop_loss)
+        start = entry_rows + 1
+        r_tp = _first_hit(self.highest, start, tp, n, lambda v, x: v >= x)
+        r_sl = _first_hit(self.lowest, start, sl, n, lambda v, x: v <= x)
+        r_sig = np.where(entry_rows < n, self.next_hold[np.minimum(entry_rows, n - 1)] + 1, n)
+        row = np.minimum(np.minimum(r_tp, r_sl), np.minimum(r_sig, n))
+        safe = np.minimum(row, n - 1)
+        reason = np.where(row >= n, 0, np.where(self.high[safe] >= tp, 1, np.where(self.low[safe] <= sl, 2, 3)))
+        price = np.where(reason == 1, tp, np.where(reason == 2, sl, np.where(reason == 3, self.open[safe], np.nan)))
+        return row, price, reason
 
 
 REASONS = np.array([None, "TP", "SL", "Signal"], dtype=object)
 
 
-def walk(pdf: pd.DataFrame, params: TradeParams = DEFAULT) -> dict:
-    """Runs the one-position-at-a-time evaluation over one series' frame rows."""
-    pdf = pdf.sort_values("ts", kind="stable").reset_index(drop=True)
+def _search(pdf: pd.DataFrame) -> ExitSearch:
+    """The exit search over one series' rows in time order."""
+    high, low, open_ = (pdf[c].to_numpy("float64") for c in ("high", "low", "open"))
+    return ExitSearch(high, low, open_, (pdf["signal"] != "buy").to_numpy())
+
+
+def walk(pdf: pd.DataFrame, params: TradeParams = DEFAULT, search: ExitSearch | None = None) -> dict:
+    """Runs the one-position-at-a-time evaluation over one series' frame rows.
+
+    ``search`` over the same rows in time order saves building it again for other settings.
+    """
+    if search is None:
+        pdf = pdf.sort_values("ts", kind="stable").reset_index(drop=True)
+        search = _search(pdf)
     n = len(pdf)
-    high = pdf["high"].to_numpy("float64")
-    low = pdf["low"].to_numpy("float64")
-    open_ = pdf["open"].to_numpy("float64")
-    close = pdf["close"].to_numpy("float64")
+    open_, close = search.open, pdf["close"].to_numpy("float64")
     is_buy = (pdf["signal"] == "buy").to_numpy()
     buy_idx = np.where(is_buy, np.arange(n), n)
     next_buy = np.minimum.accumulate(buy_idx[::-1])[::-1] if n else buy_idx
     cand = np.arange(n - 1) + 1 if n > 1 else np.array([], dtype=int)
-    row, price, reason = exit_search(high, low, open_, ~is_buy, cand, params) if n > 1 else ([], [], [])
+    row, price, reason = search.exits(cand, params) if n > 1 else ([], [], [])
     positions = []
     cash = params.capital
     b = next_buy[0] if n else n
@@ -288,9 +304,9 @@ def barrier_exits(frame: DataFrame, params: TradeParams = DEFAULT, keys: Sequenc
         sig = np.where(is_buy[:-1])[0] if n > 1 else np.array([], dtype=int)
         if len(sig) == 0:
             return pd.DataFrame(columns=names)
-        o = pdf["open"].to_numpy("float64")
-        row, price, reason = exit_search(pdf["high"].to_numpy("float64"), pdf["low"].to_numpy("float64"), o,
-                                         ~is_buy, sig + 1, params)
+        search = _search(pdf)
+        o = search.open
+        row, price, reason = search.exits(sig + 1, params)
         ts = pdf["ts"]
         has = row < n
         exit_ts = pd.Series([ts.iloc[r] if h else pd.NaT for r, h in zip(row, has)], dtype=ts.dtype)
@@ -310,6 +326,55 @@ def barrier_exits(frame: DataFrame, params: TradeParams = DEFAULT, keys: Sequenc
     return frame.select(*cols).groupBy(*keys).applyInPandas(run, schema=schema)
 
 
+STOPS = (0.0025, 0.005, 0.01, 0.02)
+TARGETS = (0.006, 0.012, 0.024, 0.048)
+
+
+def stop_target_search(frame: DataFrame, stops: Sequence[float] = STOPS, targets: Sequence[float] = TARGETS,
+                       test_fraction: float = 0.2, params: TradeParams = DEFAULT,
+                       keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """How every pair of stop-loss and take-profit levels does on each series' earlier and later signals.
+
+    The last ``test_fraction`` of a series' rows, rounded up, are the later part.
+    Each part starts flat and with the whole capital. ``rank`` 1 has the greatest
+    profit in the earlier part; profits equal at 9 decimals rank by the smaller
+    levels. One pass over a series serves all pairs.
+    """
+    schema = T.StructType(_key_fields(frame, keys) + [
+        T.StructField("sl", T.DoubleType()), T.StructField("tp", T.DoubleType()),
+        T.StructField("train_trades", T.LongType()), T.StructField("train_profit_pct", T.DoubleType()),
+        T.StructField("test_trades", T.LongType()), T.StructField("test_profit_pct", T.DoubleType()),
+        T.StructField("rank", T.IntegerType()),
+    ])
+
+    def outcome(pdf: pd.DataFrame, search: ExitSearch, levels: TradeParams) -> tuple[int, float]:
+        positions = walk(pdf, levels, search)["positions"]
+        worth = levels.capital
+        if positions:
+            last = positions[-1]
+            worth = last["cash_out"] if "exit" in last else last["cash_in"] + last["qty"] * pdf["close"].iloc[-1]
+        return sum("exit" in p for p in positions), 100.0 * (worth / levels.capital - 1.0)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ts", kind="stable")
+        cut = len(pdf) - math.ceil(round(test_fraction * len(pdf), 9))
+        parts = [p.reset_index(drop=True) for p in (pdf.iloc[:cut], pdf.iloc[cut:])]
+        parts = [(p, _search(p)) for p in parts]
+        rows = []
+        for sl, tp in product(sorted(stops), sorted(targets)):
+            levels = replace(params, stop_loss=sl, take_profit=tp)
+            rows.append((sl, tp, *(x for part in parts for x in outcome(*part, levels))))
+        out = pd.DataFrame(rows, columns=[f.name for f in schema.fields[len(keys):-1]])
+        order = np.lexsort((out["tp"], out["sl"], -out["train_profit_pct"].round(9)))
+        out["rank"] = np.argsort(order) + 1
+        for i, k in enumerate(keys):
+            out.insert(i, k, pdf[k].iloc[0])
+        return out
+
+    cols = [*keys, "ts", "open", "high", "low", "close", "signal"]
+    return frame.select(*cols).groupBy(*keys).applyInPandas(run, schema=schema)
+
+
 def strategy_returns(frame: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Next frame row's return and the return earned by following ``pred``."""
     nxt = F.lead("close", 1).over(series_window(keys))
@@ -318,9 +383,13 @@ def strategy_returns(frame: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> Dat
 
 
 def write_positions(positions: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Writes closed positions as one folder per symbol (CSV with a header, or parquet);
-    a symbol without positions gets no folder."""
-    writer = positions.write.mode("append").partitionBy("symbol").format(fmt)
-    if fmt == "csv":
-        writer = writer.option("header", "true")
-    writer.save(path)
+    """Adds closed positions to the folder of their symbol (CSV with a header, or parquet).
+
+    Positions that are stored already are not written again; a symbol without positions gets no folder.
+    """
+    options = {"header": "true"} if fmt == "csv" else {}
+    if is_folder(positions.sparkSession, path):
+        stored = positions.sparkSession.read.format(fmt).options(**options).schema(positions.schema).load(path)
+        key = ["symbol", "timeframe", "entry_date"]
+        positions = positions.join(stored.select(*key), key, "left_anti").select(*positions.columns)
+    positions.write.mode("append").partitionBy("symbol").format(fmt).options(**options).save(path)

@@ -15,6 +15,7 @@ from candlewick.operators import features as feat
 from candlewick.operators import models as M
 from candlewick.operators import reports as rep
 from candlewick.operators import trades as tr
+from candlewick.operators import walk_forward as wf
 from candlewick.operators.labels import walk_forward_folds
 from candlewick.operators.metrics import fold_metrics
 from candlewick.plans.common import KEY_COLS, load_ohlcv
@@ -22,9 +23,6 @@ from candlewick.session import run_dir
 from candlewick.sources.model_store import latest_bundle, save_bundle
 
 KEYS = list(SERIES_KEYS)
-# Blend weights of the classical members, with and without the kernel member.
-BLEND = {"rf": 0.4, "gb": 0.3, "xgb": 0.3}
-BLEND_WITH_SVM = {"rf": 0.3, "gb": 0.3, "xgb": 0.3, "svm": 0.1}
 FIT_PARALLELISM = 16
 
 
@@ -113,11 +111,14 @@ def _fit_all(jobs: list[tuple[str, str, DataFrame]], features: list[str]) -> dic
         return dict(pool.map(one, jobs))
 
 
-def _fold_models(folds: DataFrame, members, k: int, features: list[str], extra_jobs=()) -> dict:
-    """Each member fitted on each fold's training rows, all submitted together so that Spark runs them side by side."""
-    jobs = list(extra_jobs)
+def _fold_models(folds: DataFrame, members, k: int, features: list[str]) -> dict:
+    """Each member fitted on each fold's training rows, all submitted together so that Spark runs them side by side.
+
+    Many small jobs run at once, so each gets few partitions."""
+    parts = max(1, folds.count() // wf.ROWS_PER_PARTITION)
+    jobs = []
     for f in range(k):
-        train = folds.filter((F.col("fold") == f) & (F.col("role") == "train"))
+        train = folds.filter((F.col("fold") == f) & (F.col("role") == "train")).coalesce(parts)
         jobs += [((f, m), m, train) for m in members]
     return _fit_all(jobs, features)
 
@@ -125,20 +126,19 @@ def _fold_models(folds: DataFrame, members, k: int, features: list[str], extra_j
 def _blended(models: dict, fold: int, rows: DataFrame, members) -> DataFrame:
     for m in members:
         rows = M.class_one_proba(models[(fold, m)], rows, m)
-    return M.blend(rows, {m: BLEND[m] for m in members if m in BLEND})
+    return M.blend(rows, {m: wf.WEIGHTS[m] for m in members})
 
 
 def cross_validate(data: DataFrame, members=M.CLASSICAL_MEMBERS, k: int = 5,
-                   features: list[str] = M.DIRECTION_FEATURES, extra_jobs=(), fitted: dict | None = None) -> DataFrame:
+                   features: list[str] = M.DIRECTION_FEATURES) -> DataFrame:
     """Fits every member on each walk-forward fold's training rows (pooled over series)
     and reports per-fold metrics of each member and of their blend on the test rows.
 
-    ``extra_jobs`` may add more fits, whose models are put into ``fitted``. The
-    folds stay cached until the metrics, a few rows, are computed.
+    The folds stay cached until the metrics, a few rows, are computed.
     """
     folds = _compact(walk_forward_folds(data.drop("split"), k)).persist()
     try:
-        models = _fold_models(folds, members, k, features, extra_jobs)
+        models = _fold_models(folds, members, k, features)
         parts = []
         for f in range(k):
             scored = _blended(models, f, folds.filter((F.col("fold") == f) & (F.col("role") == "test")), members)
@@ -149,66 +149,16 @@ def cross_validate(data: DataFrame, members=M.CLASSICAL_MEMBERS, k: int = 5,
         rows = metrics.collect()
     finally:
         folds.unpersist()
-    if fitted is not None:
-        fitted.update({key: models[key] for key, _, _ in extra_jobs})
     return data.sparkSession.createDataFrame(rows, metrics.schema)
 
 
-def out_of_fold_scores(bars: DataFrame, members=M.CLASSICAL_MEMBERS, k: int = 5) -> DataFrame:
-    """``pred_proba`` of every bar with features since the first test fold, from models that saw only earlier rows.
-
-    Bars between two folds' first test rows, labelled or not, are scored by the
-    earlier fold's models.
-    """
-    folds = _compact(walk_forward_folds(M.direction_dataset(bars).drop("split"), k)).persist()
-    try:
-        models = _fold_models(folds, members, k, list(M.DIRECTION_FEATURES))
-        starts = folds.filter(F.col("role") == "test").groupBy(*KEYS, "fold").agg(F.min("ts").alias("start"))
-        starts = starts.groupBy(*KEYS).agg(F.array_sort(F.collect_list(F.struct("start", "fold"))).alias("starts"))
-        rows = M.direction_features(bars).join(starts, KEYS)
-        begun = F.filter("starts", lambda s: s["start"] <= F.col("ts"))
-        rows = rows.withColumn("fold", F.get(begun, F.size(begun) - 1)["fold"]).filter("fold is not null").drop("starts")
-        rows = _compact(rows).persist()
-        parts = [_blended(models, f, rows.filter(F.col("fold") == f), members) for f in range(k)]
-        path = run_dir(bars.sparkSession, "scores")
-        reduce(DataFrame.unionByName, parts).select(*KEY_COLS, "fold", "pred_proba").write.parquet(path)
-        rows.unpersist()
-    finally:
-        folds.unpersist()
-    return bars.sparkSession.read.parquet(path)
-
-
 def walk_forward_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-fold accuracy, precision, recall and F1 of each classical member and of their blend."""
     return _fitted(cross_validate, _dataset(spark, data_dir))
 
 
-def _scaler_stats(train: DataFrame, features: list[str]) -> DataFrame:
-    aggs = []
-    for c in features:
-        aggs += [F.avg(c).alias(f"mu_{c}"), F.stddev_pop(c).alias(f"sd_{c}")]
-    return train.groupBy(*KEYS).agg(*aggs)
-
-
-def apply_scaler(df: DataFrame, scaler: DataFrame, features: list[str]) -> DataFrame:
-    """Z-scores ``features`` with stored per-series statistics (0 where a series was constant).
-
-    A series without stored statistics uses the mean of the stored series'
-    statistics (one small aggregate row, read once).
-    """
-    stat_cols = [f"{p}_{c}" for c in features for p in ("mu", "sd")]
-    pooled = scaler.agg(*[F.avg(c).alias(c) for c in stat_cols]).first()
-    out = df.join(scaler, KEYS, "left")
-    cols = {}
-    for c in features:
-        mu = F.coalesce(F.col(f"mu_{c}"), F.lit(pooled[f"mu_{c}"]))
-        sd = F.coalesce(F.col(f"sd_{c}"), F.lit(pooled[f"sd_{c}"]))
-        cols[c] = F.when(sd == 0, F.lit(0.0)).otherwise(F.try_divide(F.col(c) - mu, sd))
-    return out.withColumns(cols).drop(*stat_cols)
-
-
 def _bundle_inputs(data: DataFrame, features: list[str]) -> tuple[DataFrame, DataFrame]:
-    scaler = _scaler_stats(data, features).persist()
+    scaler = scaler_stats(data, features).persist()
     return scaler, _compact(apply_scaler(data, scaler, features)).persist()
 
 
@@ -225,28 +175,30 @@ def train_bundle(spark: SparkSession, data: DataFrame, root: str, features: list
         scaler.unpersist()
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the work folder and read back, so that later jobs don't compute it again."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def model_training(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Labels bars, selects features, scales, cross-validates and fits the ensemble, then stores models,
-    scaler, feature order and importances under ``folder``. Returns the walk-forward fold metrics.
-
-    A forest on the first fold's training rows, which no fold tests on, ranks the
-    features; the best half is used."""
-    data = _compact(_dataset(spark, data_dir)).persist()
-    first = walk_forward_folds(data.drop("split"), 5).filter("fold = 0 and role = 'train'")
-    ranking = M.importances(_fitted(lambda d: M.fit_member("rf", d, M.DIRECTION_FEATURES), first), M.DIRECTION_FEATURES)
-    features = [name for name, _ in M.best_half(ranking)]
-    scaler, scaled = _bundle_inputs(data, features)
-    final: dict = {}
-    try:
-        metrics = cross_validate(data, features=features, extra_jobs=[(("final", m), m, scaled) for m in M.CLASSICAL_MEMBERS],
-                                 fitted=final)
-        models = {m: final[("final", m)] for m in M.CLASSICAL_MEMBERS}
-        imp = [v for _, v in M.importances(models["rf"], features)]
-        save_bundle(spark, _bundle_root(spark, folder), models, features, imp, scaler)
-    finally:
-        for df in (scaled, scaler, data):
-            df.unpersist()
-    return metrics
+    """Fits the ensemble on all labelled bars and stores models, scaling, feature order and importances under ``folder``.
+
+    Returns how the same training did in the past: accuracy, precision, recall
+    and F1 of each member and of their blend on each walk-forward fold."""
+    rows = _stored(wf.strategy_rows(load_ohlcv(spark, data_dir)), "strategy-rows")
+    ensembles = wf.fit_ensembles(rows, [*wf.training_times(rows), None])
+    final = ensembles.pop(None, None)
+    if final is not None:
+        save_bundle(spark, _bundle_root(spark, folder), final.members, final.features, final.importances, final.scaler)
+    scored = wf.scored_blocks(rows, ensembles)
+    if scored is None:
+        return fold_metrics(rows.limit(0).select("fold", "target", F.lit("").alias("model"), F.lit(0).alias("pred")), ["model", "fold"])
+    preds = {**{m: f"pred_{m}" for m in M.CLASSICAL_MEMBERS}, "blend": "pred"}
+    named = F.array(*[F.struct(F.lit(m).alias("model"), F.col(c).alias("pred")) for m, c in preds.items()])
+    judged = scored.where("target is not null").select("fold", "target", F.explode(named).alias("p")).select("fold", "target", "p.*")
+    return _stored(fold_metrics(judged, ["model", "fold"]), "fold-metrics")
 
 
 def score_bundle(bundle, df: DataFrame) -> DataFrame:
@@ -259,14 +211,22 @@ def score_bundle(bundle, df: DataFrame) -> DataFrame:
 
 
 def _bundle_for(spark: SparkSession, data: DataFrame, root: str):
-    """The newest usable bundle under ``root``; retrains when it is missing or its features are absent."""
+    """The newest usable bundle under ``root``; retrains when it is missing or its features are unknown."""
     bundle = latest_bundle(spark, root)
-    if bundle is None or not set(bundle.features) <= set(data.columns):
+    if bundle is None or not set(bundle.features) <= {*data.columns, *feat.ALL_FEATURES}:
         _fitted(lambda d: train_bundle(spark, d, root), data)
         bundle = latest_bundle(spark, root)
     return bundle
 
 
+def _scoring_rows(bars: DataFrame, bundle) -> DataFrame:
+    """Every bar that has all the features of ``bundle``."""
+    if set(bundle.features) <= set(M.DIRECTION_FEATURES):
+        return M.direction_features(bars)
+    table = feat.feature_table(bars, drop_incomplete=False, causal=True)
+    return table.select(*KEY_COLS, *bundle.features).dropna(how="any", subset=bundle.features)
+
+
 def _bundle_root(spark: SparkSession, folder: str | None) -> str:
     return os.path.join(folder or run_dir(spark, "models"), "bundles")
 
@@ -275,8 +235,8 @@ def model_reload_score(spark: SparkSession, data_dir: str, folder: str | None =
     """Loads the newest bundle under ``folder`` (training one if missing or broken) and scores every bar with features."""
     bars = load_ohlcv(spark, data_dir)
     bundle = _bundle_for(spark, M.direction_dataset(bars), _bundle_root(spark, folder))
-    scored = score_bundle(bundle, M.direction_features(bars))
-    blended = M.blend(scored, {m: BLEND[m] for m in bundle.members})
+    weights = wf.WEIGHTS_WITH_SVM if "svm" in bundle.members else wf.WEIGHTS
+    blended = M.blend(score_bundle(bundle, _scoring_rows(bars, bundle)), {m: weights[m] for m in bundle.members})
     return blended.withColumns(ens.signal_columns(F.col("pred_proba"))).select(
         *KEY_COLS, *[f"proba_{m}" for m in bundle.members], "pred_proba", "pred", "signal"
     )
@@ -287,7 +247,7 @@ def score_models(spark: SparkSession, data_dir: str, folder: str | None = None)
     bars = load_ohlcv(spark, data_dir)
     bundle = _bundle_for(spark, M.direction_dataset(bars), _bundle_root(spark, folder))
     cols = [c for m in bundle.members for c in (f"proba_{m}", f"pred_{m}")]
-    return score_bundle(bundle, M.direction_features(bars)).select(*KEY_COLS, *cols)
+    return score_bundle(bundle, _scoring_rows(bars, bundle)).select(*KEY_COLS, *cols)
 
 
 def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,16 +257,31 @@ def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.align_features(table, M.DIRECTION_FEATURES, keep=KEY_COLS)
 
 
+def _honest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars of all test blocks with ``fold``, ``proba`` and ``signal`` from ensembles that saw only the past."""
+    bars = load_ohlcv(spark, data_dir)
+    rows = _stored(wf.strategy_rows(bars), "strategy-rows")
+    scored = wf.scored_blocks(rows, wf.fit_ensembles(rows, wf.training_times(rows)))
+    signal = F.when(F.col("proba") > 0.5, "buy").otherwise("hold")
+    return _stored(bars.join(wf.honest_probabilities(rows, scored).withColumn("signal", signal), KEY_COLS), "honest-signals")
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Backtest on honest scores: each bar's probability, signal and the account's value after trading on them.
+
+    Closed positions are written under ``folder``, by symbol."""
+    frame = _honest_signals(spark, data_dir)
+    tr.write_positions(tr.trade_positions(frame), os.path.join(folder or run_dir(spark, "walk_forward"), "positions"))
+    equity = tr.equity_curve(frame).withColumnRenamed("date", "ts")
+    return frame.select(*KEY_COLS, "fold", "proba", "signal").join(equity, KEY_COLS)
+
+
 def strategy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch run for all symbols: bars, features, labels, models, signals,
     trades and one summary row per series. Each bar is scored by models fitted on earlier bars only."""
-    bars = load_ohlcv(spark, data_dir)
-    votes = out_of_fold_scores(bars).select(*KEYS, F.col("ts").alias("bar_time"), "pred_proba").withColumns(
-        ens.signal_columns(F.col("pred_proba")))
-    frame = ens.trade_frame(bars, votes)
+    frame = _honest_signals(spark, data_dir)
     positions = tr.trade_positions(frame)
     series = frame.select(*KEYS).distinct()
     stats = rep.trade_stats(positions, series)
-    summary = rep.run_summary(stats, rep.fee_analysis(stats), rep.holding_return(positions, bars, series),
-                              tr.equity_curve(frame), F.current_timestamp())
-    return summary
+    return rep.run_summary(stats, rep.fee_analysis(stats), rep.holding_return(positions, load_ohlcv(spark, data_dir), series),
+                           tr.equity_curve(frame), F.current_timestamp())

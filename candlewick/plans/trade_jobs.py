@@ -68,6 +68,11 @@ def trade_positions(spark: SparkSession, data_dir: str, folder: str | None = Non
     return spark.read.schema(positions.schema).parquet(path).select(*positions.columns)
 
 
+def stop_target_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' stop-loss and take-profit levels, ranked on its earlier signals and tried on the later ones."""
+    return tr.stop_target_search(_frame(spark, data_dir))
+
+
 def trade_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """BUY and SELL fills with value, fee and remaining cash."""
     return tr.trade_ledger(_frame(spark, data_dir))

@@ -179,3 +179,29 @@ def test_ledger_and_summary_laws_on_stored_tables(spark, data_root):
         assert math.isclose(row.profit, row.final_capital - 11, abs_tol=1e-12)
         if len(mine) == 0:
             assert row.market_condition == "UNKNOWN" and row.outperformance == 0
+
+
+def test_stop_and_target_search_matches_walks_of_each_part(random_frames):
+    series, frame = random_frames
+    got = tr.stop_target_search(frame).toPandas()
+    assert len(got) == 16 * len(series)
+    for (sym, _), bars in series.items():
+        rows = [{"ts": i, "open": o, "high": h, "low": lo, "close": c, "signal": s} for i, (o, h, lo, c, s) in enumerate(bars)]
+        cut = len(rows) - math.ceil(len(rows) / 5)
+        want = []
+        for sl in tr.STOPS:
+            for tp in tr.TARGETS:
+                found = [brute.simulate(part, sl=sl, tp=tp) if part else ([], [], [11.0]) for part in (rows[:cut], rows[cut:])]
+                want.append((sl, tp, *(x for positions, _, equity in found for x in (len(positions), 100 * (equity[-1] / 11 - 1)))))
+        want = [(*row, rank + 1) for rank, row in enumerate(sorted(want, key=lambda r: (-round(r[3], 9), r[0], r[1])))]
+        mine = got[got.symbol == sym].sort_values("rank").drop(columns=["symbol", "timeframe"])
+        assert [tuple(r) for r in mine.itertuples(index=False)] == [pytest.approx(r, abs=1e-8) for r in want]
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_positions_are_stored_once(spark, random_frames, tmp_path, fmt):
+    positions = tr.trade_positions(random_frames[1])
+    for _ in range(2):
+        tr.write_positions(positions, str(tmp_path / "positions"), fmt)
+    stored = spark.read.format(fmt).option("header", "true").load(str(tmp_path / "positions"))
+    assert stored.count() == positions.count() > 0
