@@ -5,16 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators import indicators as ind
+from candlewick.operators import long_series
 from candlewick.operators.recursive import recursive_indicators
 from candlewick.plans.common import KEY_COLS, load_ohlcv
+from candlewick.sources.tables import read_table
 
 
 def _native(spark, data_dir, fn, cols, **kw) -> DataFrame:
     return fn(load_ohlcv(spark, data_dir), **kw).select(*KEY_COLS, *cols)
 
 
+def _with_recursive(spark, data_dir, bars, group, part_bars=long_series.PART_BARS) -> DataFrame:
+    """One pass over each series, or over parts of it where a series may be too long for one task."""
+    if group in long_series.GROUPS and long_series.most_bars(read_table(spark, data_dir, "klines")) > part_bars:
+        return long_series.long_series_indicators(bars, [group], part_bars)
+    return recursive_indicators(bars, [group])
+
+
 def _recursive(spark, data_dir, group, cols) -> DataFrame:
-    return recursive_indicators(load_ohlcv(spark, data_dir), [group]).select(*KEY_COLS, *cols)
+    return _with_recursive(spark, data_dir, load_ohlcv(spark, data_dir), group).select(*KEY_COLS, *cols)
 
 
 def rsi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +70,7 @@ def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Simple and exponential means of close over 10, 20 and 50 bars."""
     bars = ind.sma(load_ohlcv(spark, data_dir))
     cols = ["sma_10", "sma_20", "sma_50", "ema_10", "ema_20", "ema_50"]
-    return recursive_indicators(bars, ["ema"]).select(*KEY_COLS, *cols)
+    return _with_recursive(spark, data_dir, bars, "ema").select(*KEY_COLS, *cols)
 
 
 def macd(spark: SparkSession, data_dir: str) -> DataFrame:
