@@ -250,11 +250,28 @@ def sequence_dataset(bars: DataFrame, n: int = 10, test_fraction: float = 0.2,
     return seq.select(*keys, "ts", "sequence", "target", "split").withColumn("label", F.col("target").cast("double"))
 
 
+def _best_penalty(train: DataFrame, keys: Sequence[str], penalties: Sequence[float] = (1e6, 1.0, 0.1, 0.01)) -> LogisticRegression:
+    """A logistic model with the penalty that does best on the latest fifth of the training rows.
+
+    The greatest leaves only the base rate. Weaker ones have to beat it by a clear margin (two standard errors), so noise is not learnt.
+    """
+    inner = labels.chrono_split(train.drop("split"), keys=keys).select("features", "label", "split").persist()
+    held = inner.where("split = 'test'")
+    best, best_rate, rows = penalties[0], -1.0, max(held.count(), 1)
+    for penalty in penalties:
+        scored = LogisticRegression(regParam=penalty).fit(inner.where("split = 'train'")).transform(held)
+        rate = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] or 0.0
+        if rate > best_rate + 1.0 / math.sqrt(rows) or best_rate < 0:
+            best, best_rate = penalty, rate
+    inner.unpersist()
+    return LogisticRegression(regParam=best, maxIter=100)
+
+
 def sequence_scores(seq: DataFrame, hidden: Sequence[int] | None = None, keys: Sequence[str] = SERIES_KEYS,
                     min_train_rows: int = SEQUENCE_MIN_TRAIN_ROWS, seed: int = 42, n_inputs: int = 50) -> DataFrame:
     """A pooled classifier over the flattened sequences; scores the 'test' rows.
 
-    By default a regularised logistic model over all 10x5 inputs, which falls
+    By default a logistic model over all 10x5 inputs, so strongly regularised that it falls
     back to the base rate when the sequences carry no signal; pass ``hidden``
     layer sizes for a multilayer perceptron instead. Returns no rows when fewer
     than ``min_train_rows`` training rows exist. A NULL inside a sequence is
@@ -272,7 +289,7 @@ def sequence_scores(seq: DataFrame, hidden: Sequence[int] | None = None, keys: S
     if hidden:
         est = MultilayerPerceptronClassifier(layers=[n_inputs, *hidden, 2], maxIter=200, seed=seed, blockSize=128)
     else:
-        est = LogisticRegression(regParam=0.01, elasticNetParam=0.0, maxIter=100)
+        est = _best_penalty(train, keys)
     model = est.fit(train)
     scored = model.transform(flat.filter(F.col("split") == "test"))
     proba = vector_to_array("probability")[1]

@@ -1,12 +1,11 @@
-"""Trade-print hygiene and alignment of prints to exchange bars."""
+"""Trade-print hygiene."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions import finite
-from candlewick.operators.bars import floor_time, timeframe_seconds
 
 
 def distinct_prints(ticks: DataFrame) -> DataFrame:
@@ -61,39 +60,3 @@ def kept_prints(ticks: DataFrame) -> DataFrame:
         .select("venue_id", "trade_id", "symbol", "ts", "price")
         .dropDuplicates(["venue_id", "trade_id"])
     )
-
-
-def prints_with_bar(prints: DataFrame, bars: DataFrame, raw_ticks: DataFrame | None = None) -> DataFrame:
-    """Attaches to each print the latest bar of its symbol opened at or before it.
-
-    Adds ``bar_ts`` and ``bar_close`` (NULL before the symbol's first bar).
-    Rather than a window over all prints of a symbol (one hot symbol would
-    land in one task), every bar is expanded into the bar-interval buckets it
-    covers until the next bar (the last bar until the symbol's last print), and
-    prints join it on (symbol, bucket). Gaps are rare, so the expansion is
-    small. The last print time is a plain maximum, so it is taken from
-    ``raw_ticks`` (partial aggregation, no de-duplication) when given.
-    """
-    last_print = (raw_ticks if raw_ticks is not None else prints).groupBy("symbol").agg(
-        F.max("ts").alias("_last_print"))
-    w = Window.partitionBy("symbol").orderBy("ts")
-    cover = (
-        bars.select("symbol", "ts", "close", timeframe_seconds(F.col("timeframe")).alias("_step"))
-        .withColumn("_next", F.lead("ts").over(w))
-        .join(last_print, "symbol", "left")
-    )
-    step = cover.select("symbol", "_step").distinct()
-    step_us = F.col("_step").cast("long") * F.lit(1_000_000)
-    upto = F.coalesce(
-        F.timestamp_micros(F.unix_micros("_next") - step_us),
-        F.greatest(F.col("ts"), floor_time(F.col("_last_print"), F.col("_step"))),
-    )
-    cover = cover.select(
-        "symbol",
-        F.col("ts").alias("bar_ts"),
-        F.col("close").alias("bar_close"),
-        F.explode(F.sequence(F.col("ts"), F.coalesce(upto, F.col("ts")),
-                             F.make_dt_interval(secs=F.col("_step")))).alias("_bucket"),
-    )
-    keyed = prints.join(step, "symbol", "left").withColumn("_bucket", floor_time(F.col("ts"), F.col("_step")))
-    return keyed.join(cover, ["symbol", "_bucket"], "left").drop("_bucket", "_step")

@@ -14,6 +14,7 @@ from candlewick.operators import features as feat
 from candlewick.operators import labels
 from candlewick.operators import stats
 from candlewick.operators import ticks as tick_ops
+from candlewick.operators.joins import asof_join
 from candlewick.plans.common import KEY_COLS, load_clean_bars, load_ohlcv
 from candlewick.session import run_dir
 from candlewick.sources.klines import BAR_COLUMNS, clean_bars, ingest_bars
@@ -136,9 +137,8 @@ def tick_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_bar_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kept trade print with the latest clean bar of its symbol opened at or before it."""
     ticks = read_table(spark, data_dir, "ticks")
-    prints = tick_ops.kept_prints(ticks)
-    bars = load_clean_bars(spark, data_dir)
-    out = tick_ops.prints_with_bar(prints, bars, raw_ticks=ticks)
+    bars = load_clean_bars(spark, data_dir).select("symbol", "ts", F.col("ts").alias("bar_ts"), F.col("close").alias("bar_close"))
+    out = asof_join(tick_ops.kept_prints(ticks), bars, ["symbol"], ["bar_ts", "bar_close"])
     return out.select("venue_id", "trade_id", "symbol", "ts", "price", "bar_ts", "bar_close",
                       (safe_div(F.col("price"), F.col("bar_close")) - 1).alias("premium"))
 
