@@ -78,10 +78,10 @@ def direction_dataset(bars: DataFrame, threshold: float = 0.001, test_fraction:
     )
 
 
-def member_estimator(name: str, seed: int = 42):
+def member_estimator(name: str, seed: int = 42, forest_depth: int = 10):
     """The classifier of an ensemble member (features in ``features``, label in ``label``)."""
     if name == "rf":
-        return RandomForestClassifier(numTrees=100, featureSubsetStrategy="0.7", maxDepth=10, seed=seed,
+        return RandomForestClassifier(numTrees=100, featureSubsetStrategy="0.7", maxDepth=forest_depth, seed=seed,
                                       maxMemoryInMB=1024, cacheNodeIds=True)
     if name == "gb":
         return GBTClassifier(maxIter=100, stepSize=0.1, maxDepth=5, seed=seed)
@@ -110,11 +110,11 @@ def fit_pipeline(classifier, train: DataFrame, features: Sequence[str]) -> Pipel
     return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), classifier]).fit(train)
 
 
-def fit_member(name: str, train: DataFrame, features: Sequence[str], seed: int = 42) -> PipelineModel:
+def fit_member(name: str, train: DataFrame, features: Sequence[str], seed: int = 42, forest_depth: int = 10) -> PipelineModel:
     """Fits one member as a pipeline: assemble the feature columns, then classify."""
     if name == "svm":
         return fit_kernel_member(train, features, seed)
-    return fit_pipeline(member_estimator(name, seed), train, features)
+    return fit_pipeline(member_estimator(name, seed, forest_depth), train, features)
 
 
 def class_one_proba(model: PipelineModel, df: DataFrame, name: str) -> DataFrame:
