@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from candlewick.streaming.batch_table import BatchTable
+from candlewick.operators.bars import timeframe_seconds
 
 ARRIVAL = ("fetched_at", "symbol", "timeframe", "open_time")
 BAR_KEY = ("symbol", "timeframe", "open_time")
+VALUES = ("open", "high", "low", "close", "volume")
+#: Bars of a series whose open times are kept in one state.
+SPAN_BARS = 1000
+#: Days of fetching without news of a span before its state is dropped.
+IDLE_DAYS = 30
 
 
 def earlier_max(batch: DataFrame, slice_seconds: int = 3600) -> DataFrame:
@@ -32,46 +41,45 @@ def earlier_max(batch: DataFrame, slice_seconds: int = 3600) -> DataFrame:
     return out.withColumn("_run_max", F.greatest("_local_max", "_carry")).drop("_slice", "_local_max", "_carry")
 
 
-def dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, kept: BatchTable, state: BatchTable,
-                lateness_ms: int = 86_400_000) -> None:
-    """Processes one micro-batch of klines in arrival order.
+def first_arrivals(klines: DataFrame) -> DataFrame:
+    """Each bar of a stream of klines once, as it first arrives; rows without an open time are left out.
+
+    The open times seen live in Spark's checkpointed state store, in spans of
+    ``SPAN_BARS`` bars, so a busy series spreads over many tasks. The stream needs
+    a watermark on ``fetched_at``: a span is forgotten once it passes ``IDLE_DAYS``
+    without a fetch. ``deduplicated_bars`` sorts out bars fetched again after that.
+    """
+    width = timeframe_seconds(F.col("timeframe")).cast("long") * 1000 * SPAN_BARS
+    rows = klines.select(*BAR_KEY, *VALUES, "fetched_at").where("open_time is not null")
+    names = rows.columns
+
+    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        seen = list(state.get[0]) if state.exists else []
+        arrived = pd.concat(list(batches), ignore_index=True).sort_values("fetched_at", kind="stable")
+        new = arrived.drop_duplicates("open_time")
+        new = new[~new["open_time"].isin(seen)]
+        state.update((seen + new["open_time"].tolist(),))
+        latest = arrived["fetched_at"].max()
+        if not pd.isna(latest):
+            state.setTimeoutTimestamp(int(latest.timestamp() * 1000) + IDLE_DAYS * 86_400_000)
+        yield new[names]
+
+    return rows.withColumn("span", F.floor(F.col("open_time") / width)).groupBy("symbol", "timeframe", "span").applyInPandasWithState(
+        run, rows.schema, "seen array<long>", "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def deduplicated_bars(arrived: DataFrame, lateness_ms: int = 86_400_000) -> DataFrame:
+    """The bars of ``first_arrivals`` (``ts`` from ``open_time``) but for late ones.
 
-    A row is dropped when an earlier arrival has the same bar key, or when its
-    open time is more than the lateness below the greatest open time of any
-    earlier arrival of the same timeframe. Earlier batches contribute through
-    the stored per-timeframe maximum and the stored kept keys; within the batch
-    a parallel prefix maximum over the arrival order does the same.
+    A bar is late if its open time is more than the lateness below the greatest
+    open time of any earlier arrival of its timeframe. That greatest one is
+    always a first arrival itself, so these rows are enough to tell.
     """
-    prev = state.read(spark, before=batch_id)
-    prev_max = (
-        prev.groupBy("timeframe").agg(F.max("max_open_time").alias("_prev_max"))
-        if prev is not None else None
-    )
-    df = earlier_max(batch)
-    df = df.withColumn("_first", F.row_number().over(Window.partitionBy(*BAR_KEY).orderBy(*ARRIVAL)) == 1)
-    if prev_max is not None:
-        df = df.join(F.broadcast(prev_max), "timeframe", "left")
-    else:
-        df = df.withColumn("_prev_max", F.lit(None).cast("long"))
-    before = F.greatest(F.col("_run_max"), F.col("_prev_max"))
-    on_time = before.isNull() | (F.col("open_time") >= before - F.lit(lateness_ms))
-    fresh = df.filter(F.col("_first") & on_time).drop("_run_max", "_first", "_prev_max")
-    earlier = kept.read(spark, before=batch_id)
-    if earlier is not None:
-        # Only stored bars at or after the batch's earliest open time can repeat a key in it.
-        earliest = batch.agg(F.min("open_time")).first()[0]
-        if earliest is not None:
-            earlier = earlier.filter(F.col("open_time") >= F.lit(earliest))
-        fresh = fresh.join(earlier.select(*BAR_KEY), list(BAR_KEY), "left_anti")
-    kept.write(spark, batch_id, fresh)
-    batch_max = batch.groupBy("timeframe").agg(F.max("open_time").alias("max_open_time"))
-    state.write(spark, batch_id, batch_max)
-
-
-def deduplicated_bars(spark: SparkSession, kept: BatchTable) -> DataFrame:
-    """The kept klines as bars (``ts`` from ``open_time``)."""
-    df = kept.read(spark)
-    return df.select(
-        "symbol", "timeframe", F.timestamp_millis("open_time").alias("ts"),
-        "open", "high", "low", "close", "volume", "fetched_at",
-    )
+    rest = F.struct(*VALUES, "fetched_at")
+    first = arrived.groupBy(*BAR_KEY).agg(F.min_by(rest, "fetched_at").alias("r")).select(*BAR_KEY, "r.*")
+    on_time = F.col("_run_max").isNull() | (F.col("open_time") >= F.col("_run_max") - F.lit(lateness_ms))
+    return earlier_max(first).filter(on_time).select(
+        "symbol", "timeframe", F.timestamp_millis("open_time").alias("ts"), *VALUES, "fetched_at")

@@ -74,14 +74,16 @@ def test_bar_dedup_equals_batch_across_files_and_restart(spark, small, tmp_path)
     staged.mkdir()
     files = _split(spark, os.path.join(small, "klines.parquet"), ["fetched_at", "symbol", "timeframe", "open_time"],
                    5, str(tmp_path))
-    kept, state = BatchTable(str(tmp_path / "kept")), BatchTable(str(tmp_path / "state"))
-    ckpt = str(tmp_path / "ckpt")
+    out, ckpt = str(tmp_path / "arrived"), str(tmp_path / "ckpt")
     for batch in (files[:2], files[2:]):
         for f in batch:
             os.rename(f, staged / os.path.basename(f))
         stream = spark.readStream.schema(SCHEMAS["klines"]).option("maxFilesPerTrigger", 1).parquet(str(staged))
-        _run(stream.writeStream.foreachBatch(lambda df, i: sdedup.dedup_batch(spark, df, i, kept, state)), ckpt)
-    got = sdedup.deduplicated_bars(spark, kept).toPandas()
+        first = sdedup.first_arrivals(stream.withWatermark("fetched_at", "1 day"))
+        _run(first.writeStream.format("parquet").option("path", out), ckpt)
+    arrived = spark.read.parquet(out)
+    assert arrived.count() == arrived.select(*sdedup.BAR_KEY).distinct().count()
+    got = sdedup.deduplicated_bars(arrived).toPandas()
     want = duck(small).sql(oracle_queries()["stream_bar_dedup"]).df()
     assert compare(got, want) == []
 
