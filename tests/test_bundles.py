@@ -30,3 +30,5 @@ def test_a_missing_bundle_is_trained_once_and_scores_every_bar(spark, tables, tm
     blended = model_jobs.model_reload_score(spark, root, str(tmp_path)).collect()
     assert {(r.symbol, r.ts) for r in blended} == {tuple(b) for b in bars} and len(blended) == len(bars) > 200
     assert all(0 <= r.pred_proba <= 1 and r.signal in ("buy", "hold") for r in blended)
+    single = {(r.symbol, r.ts): r for r in model_jobs.score_models(spark, root, str(tmp_path)).collect()}
+    assert all(single[r.symbol, r.ts].proba_gb == pytest.approx(r.proba_gb) for r in blended)
