@@ -1,10 +1,12 @@
 """Jobs that need a stored bundle train one where none is there, and score every bar with it."""
 
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from candlewick.operators import models as M
-from candlewick.plans import model_jobs
+from candlewick.plans import model_jobs, stream_jobs
 from candlewick.sources.tables import SCHEMAS, table_path
 from tests.builders import bars_df, walk
 
@@ -32,3 +34,10 @@ def test_a_missing_bundle_is_trained_once_and_scores_every_bar(spark, tables, tm
     assert all(0 <= r.pred_proba <= 1 and r.signal in ("buy", "hold") for r in blended)
     single = {(r.symbol, r.ts): r for r in model_jobs.score_models(spark, root, str(tmp_path)).collect()}
     assert all(single[r.symbol, r.ts].proba_gb == pytest.approx(r.proba_gb) for r in blended)
+
+
+def test_streamed_bars_are_scored_by_a_bundle_trained_at_the_start(spark, tables):
+    scored = stream_jobs.live_signal_stream(spark, tables[0]).collect()
+    assert len({(r.symbol, r.ts) for r in scored}) == len(scored) > 100
+    assert max(r.ts for r in scored) >= datetime(2024, 1, 1) + timedelta(hours=150)
+    assert all(0 <= r.pred_proba <= 1 for r in scored)
