@@ -65,6 +65,16 @@ def test_bundle_round_trip(spark, tmp_path):
     assert loaded.features == M.DIRECTION_FEATURES
 
 
+def test_training_rows_are_dealt_by_size_not_by_cores(spark):
+    rows = spark.range(400_000).select(F.rand(1).alias("x")).repartition(16)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300k")
+    try:
+        assert model_jobs._fitted(lambda d: (d.count(), d.rdd.getNumPartitions() >= 8), rows) == (400_000, True)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_top_features_come_from_the_stored_importances(spark, tmp_path):
     data = _dataset(spark, True, n=200)
     names = ["rsi_7", "macd", "atr", "bb_pct", "return_2", "return_3", "close_to_low", "rsi_21"]
