@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlewick.operators import models as M
-from candlewick.operators.labels import chrono_split
+from candlewick.operators.labels import chrono_split, walk_forward_folds
 from candlewick.plans import model_jobs
 from candlewick.sources.model_store import latest_bundle, save_bundle
 
@@ -65,6 +65,26 @@ def test_bundle_round_trip(spark, tmp_path):
     assert loaded.features == M.DIRECTION_FEATURES
 
 
+def test_fold_blocks_hold_each_row_once_and_give_every_fold_its_rows(spark):
+    data = _dataset(spark, True, n=61).drop("split")
+    rows = [(r.symbol, r.ts, r.fold) for r in model_jobs._fold_blocks(data, 5).collect()]
+    assert len(rows) == len({r[:2] for r in rows}) == 61
+    folds = walk_forward_folds(data, 5).collect()
+    for f in range(5):
+        assert {r[:2] for r in rows if r[2] < f} == {(r.symbol, r.ts) for r in folds if (r.fold, r.role) == (f, "train")}
+        assert {r[:2] for r in rows if r[2] == f} == {(r.symbol, r.ts) for r in folds if (r.fold, r.role) == (f, "test")}
+
+
+def test_cross_validation_judges_each_fold_by_a_model_of_its_training_rows(spark):
+    data = _dataset(spark, True, n=300).coalesce(1).persist()
+    got = {r.fold: r.accuracy for r in model_jobs.cross_validate(data, ("rf",), 2).where("model = 'rf'").collect()}
+    folds = walk_forward_folds(data.drop("split"), 2).coalesce(1).persist()
+    for f in range(2):
+        model = M.fit_member("rf", folds.where((F.col("fold") == f) & (F.col("role") == "train")), M.DIRECTION_FEATURES)
+        scored = M.class_one_proba(model, folds.where((F.col("fold") == f) & (F.col("role") == "test")), "rf")
+        assert got[f] == pytest.approx(_accuracy(scored.withColumn("pred", F.col("pred_rf"))), abs=0.03) and got[f] > 0.7
+
+
 def test_training_rows_are_dealt_by_size_not_by_cores(spark):
     rows = spark.range(400_000).select(F.rand(1).alias("x")).repartition(16)
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
