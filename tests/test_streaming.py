@@ -214,3 +214,23 @@ def test_live_positions_match_row_rule_across_files(spark, small, tmp_path):
         for _, row in s.iterrows():
             head = g.iloc[: row.exits]
             assert row.wins == int((head.pnl > 0).sum()) and abs(row.total_pnl - head.pnl.sum()) < 1e-9
+
+
+def test_current_features_drop_what_later_batches_replaced_without_shuffling_bars(spark, tmp_path, capsys):
+    store, out = BatchTable(str(tmp_path / "klines")), BatchTable(str(tmp_path / "features"))
+    # Batch 1 corrects hour 2 of A to a price that is not valid; batch 2 only adds to B.
+    batches = [([("A", 1, 5.0), ("A", 2, 5.0), ("A", 3, 5.0), ("B", 1, 5.0)],) * 2,
+               ([("A", 2, -1.0)], [("A", 3, 6.0)]), ([("B", 2, 7.0)],) * 2]
+    for i, tables in enumerate(batches):
+        for table, rows in zip((store, out), tables):
+            df = spark.createDataFrame([(s, "1h", h * 3_600_000, x) for s, h, x in rows],
+                                       "symbol string, timeframe string, open_time long, x double")
+            table.write(spark, i, df.select(
+                "symbol", "timeframe", "open_time", F.timestamp_millis("open_time").alias("ts"), F.lit(1).alias("venue_id"),
+                F.timestamp_seconds(F.lit(i)).alias("fetched_at"),
+                *[F.col("x").alias(c) for c in (*sfeat.COLUMNS[3:], *sfeat.BASE_FEATURES)]))
+    got = sfeat.current_features(spark, store, out)
+    rows = got.select("symbol", (F.unix_seconds("ts") / 3600).cast("int"), "close").collect()
+    assert sorted(map(tuple, rows)) == [("A", 1, 5.0), ("A", 3, 6.0), ("B", 1, 5.0), ("B", 2, 7.0)]
+    got.explain()
+    assert not [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line and " ts#" in line]
