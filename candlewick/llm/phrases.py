@@ -28,7 +28,7 @@ _SEPARATORS = _PIECE_ENDS | np.isin(np.arange(256), list(b" \t"))
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Phrases in one trie, and words looked up at once; more are dealt with in several goes.
 TRIE_PHRASES = 1 << 20
-_WORDS_AT_ONCE = 1 << 20
+_WORDS_AT_ONCE = 1 << 18
 
 
 def _hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[TextBlock, WordBlock, np.ndarray, np.ndarray, list]]:
