@@ -179,13 +179,15 @@ def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
                 keep.append(common_count(a, b) >= share * (len(a) + len(b)) - 1e-6)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    def both(pairs: DataFrame, *columns: tuple[str, str]) -> DataFrame:
+    def both(pairs: DataFrame, sets: DataFrame, *columns: tuple[str, str]) -> DataFrame:
         for end in ("a", "b"):
             pairs = pairs.join(sets.select(F.col("id").alias(end), *(F.col(c).alias(f"{new}_{end}") for c, new in columns)), end)
         return pairs
 
-    near = written(both(pairs, ("n", "n"), ("bits", "bits")).mapInArrow(bound, "a long, b long"), "near-pairs")
-    return both(near, ("elements", "set")).mapInArrow(intersect, "a long, b long")
+    near = written(both(pairs, sets, ("n", "n"), ("bits", "bits")).mapInArrow(bound, "a long, b long"), "near-pairs")
+    # Most sets have no such partner. They are left out before their elements are shuffled.
+    compared = sets.join(near.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
+    return both(near, compared, ("elements", "set")).mapInArrow(intersect, "a long, b long")
 
 
 def _named(tiles: DataFrame, components: DataFrame | None) -> DataFrame:

@@ -54,6 +54,15 @@ def test_near_duplicates_equal_all_pairs(spark, make_docs):
         repr((i, len(sets[i]), group[i])) for i, _ in rows)
 
 
+def test_only_sets_with_a_possible_partner_are_shuffled_whole(spark, make_docs, capsys):
+    text = "one two three four five six seven eight nine ten"
+    sets = nd.ngram_sets(make_docs([(1, text), (2, text), (3, "something else that has no partner at all")]), 5)
+    found = nd.verified(spark.createDataFrame([(1, 2), (1, 3)], "a long, b long"), sets, 0.75)
+    assert list(map(tuple, found.collect())) == [(1, 2)]
+    found.explain()
+    assert "LeftSemi" in capsys.readouterr().out
+
+
 def test_bitmaps_never_exclude_a_possible_overlap():
     rng = np.random.default_rng(6)
     for _ in range(300):
