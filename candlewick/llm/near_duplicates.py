@@ -27,6 +27,7 @@ from candlewick.llm.storage import written
 from candlewick.llm.words import WHITE_SPACE, hashed_ngrams, hashed_words, text_blocks
 
 _WIDTH = 5  # bytes kept of each element's hash
+_TILED_AT_ONCE = 250_000  # elements that one call matches
 _PIVOTS = (range(1), range(1, 9), range(9, 33))  # salts that draw the pivots of each round
 
 
@@ -115,7 +116,7 @@ def tiles(sets: DataFrame, frequent: np.ndarray, similarity: float) -> DataFrame
     arrays, one for each task and range of values, and are matched by sorting.
     """
     total = sets.agg(F.sum("n")).first()[0] or 0
-    parts = max(1, min(1 << 16, -(-int(total * (1 - similarity)) // 1_000_000)))
+    parts = max(1, min(1 << 16, -(-int(total * (1 - similarity)) // _TILED_AT_ONCE)))
     shared = sets.sparkSession.sparkContext.broadcast(frequent)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
