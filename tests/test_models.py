@@ -95,6 +95,10 @@ def test_training_rows_are_dealt_by_size_not_by_cores(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_a_forest_keeps_no_node_of_each_tree_for_each_row(spark):
+    assert M.member_estimator("rf").getCacheNodeIds() is False
+
+
 def test_top_features_come_from_the_stored_importances(spark, tmp_path):
     data = _dataset(spark, True, n=200)
     names = ["rsi_7", "macd", "atr", "bb_pct", "return_2", "return_3", "close_to_low", "rsi_21"]
