@@ -95,10 +95,20 @@ def test_training_rows_are_dealt_by_size_not_by_cores(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_training_rows_are_not_cached_beside_the_copy_that_a_model_keeps(spark):
+    assert model_jobs._fitted(lambda d: (d.count(), d.is_cached or d.storageLevel.useMemory), spark.range(10)) == (10, False)
+
+
 def test_a_forest_keeps_no_node_of_each_tree_for_each_row(spark):
     assert M.member_estimator("rf").getCacheNodeIds() is False
 
 
+def test_too_many_rows_for_the_kernel_member_are_counted_and_not_scaled(spark, monkeypatch):
+    monkeypatch.setattr(M, "standardize", lambda *a, **k: pytest.fail("rows were scaled"))
+    out = M.kernel_svm_scores(_dataset(spark, True, n=100), max_train_rows=80)
+    assert out.columns == ["symbol", "timeframe", "ts", "target", "proba", "pred"] and out.count() == 0
+
+
 def test_top_features_come_from_the_stored_importances(spark, tmp_path):
     data = _dataset(spark, True, n=200)
     names = ["rsi_7", "macd", "atr", "bb_pct", "return_2", "return_3", "close_to_low", "rsi_21"]
